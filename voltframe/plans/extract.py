@@ -15,7 +15,7 @@ from voltframe.operators.calendar import chunk_ranges as cut_chunks, month_windo
 from voltframe.operators.current import latest_rows
 from voltframe.plans.sqlparts import DECIMAL_RE_SQL
 from voltframe.schema import DATE, ENTITY, LOADED_AT, MARKET, METRIC, SERIES_KEY, VARIANT, hour_columns
-from voltframe.session import shared_path
+from voltframe.session import root_tag, shared_path
 from voltframe.sources.tables import read_table
 
 REQUEST = [MARKET, "endpoint", METRIC, VARIANT, "request_start", "request_end"]
@@ -199,7 +199,7 @@ def quarantine(calls: DataFrame) -> DataFrame:
 def quarantine_failed_calls(spark: SparkSession, root: str) -> DataFrame:
     """Unusable calls with their reason; the calls and bodies are stored as a quarantine table."""
     q = quarantine(_calls(spark, root))
-    path = shared_path(spark, "quarantined_calls")
+    path = shared_path(spark, root_tag(root), "quarantined_calls")
     q.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select("call_id", "http_status", "reason", "recovered")
 
@@ -300,8 +300,8 @@ def backfill(calls: DataFrame, catalog: DataFrame, out_path: str,
 
 def backfill_extract(spark: SparkSession, root: str) -> DataFrame:
     """Replay the recorded responses of a refresh into per-series JSON Lines datasets."""
-    summary = backfill(_calls(spark, root), _catalog(spark, root), shared_path(spark, "raw_jsonl"),
-                       shared_path(spark, "rejected_requests"))
+    summary = backfill(_calls(spark, root), _catalog(spark, root), shared_path(spark, root_tag(root), "raw_jsonl"),
+                       shared_path(spark, root_tag(root), "rejected_requests"))
     return summary.select(METRIC, VARIANT, "endpoint", "requests", "records")
 
 
@@ -365,11 +365,11 @@ def upsert_store(spark: SparkSession, store_path: str, source: DataFrame, stagin
 
 def refresh_hourly_merge(spark: SparkSession, root: str) -> DataFrame:
     """Build the hourly store from the current rows, then upsert the refresh's responses."""
-    store = shared_path(spark, "hourly_store")
+    store = shared_path(spark, root_tag(root), "hourly_store")
     current = latest_rows(read_table(spark, root, "hourly_series"))
     current.write.mode("overwrite").partitionBy(MARKET, METRIC).parquet(store)
     source = refresh_rows(_calls(spark, root), _catalog(spark, root))
-    merged = upsert_store(spark, store, source, shared_path(spark, "hourly_store_staging"))
+    merged = upsert_store(spark, store, source, shared_path(spark, root_tag(root), "hourly_store_staging"))
     return merged.select(*SERIES_KEY, *hour_columns(), LOADED_AT)
 
 

@@ -43,7 +43,7 @@ from voltframe.schema import (
     VARIANT,
     hour_columns,
 )
-from voltframe.session import shared_path
+from voltframe.session import root_tag, shared_path
 from voltframe.sources.tables import read_table
 
 HOURLY_REDUCERS = {"sum", "fixed_mean", "plant_total", "plant_mean"}
@@ -187,15 +187,15 @@ def read_feature_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(MARKET, DATE, *FEATURE_TABLE_VALUES)
 
 
-def feature_table_path(spark: SparkSession) -> str:
-    return shared_path(spark, "feature_table")
+def feature_table_path(spark: SparkSession, root: str) -> str:
+    return shared_path(spark, root_tag(root), "feature_table")
 
 
 def feature_table(spark: SparkSession, root: str) -> DataFrame:
     """Build, store and return the feature table of the series stored under ``root``."""
     features = build_features(read_table(spark, root, "hourly_series"),
                               read_table(spark, root, "daily_series"))
-    path = feature_table_path(spark)
+    path = feature_table_path(spark, root)
     write_feature_table(features, path)
     return read_feature_table(spark, path)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -57,3 +59,10 @@ def shared_root(spark: SparkSession) -> str:
 def shared_path(spark: SparkSession, *parts: str) -> str:
     """A path below :func:`shared_root` for a job's stored table or model."""
     return "/".join([shared_root(spark), "voltframe", *parts])
+
+
+def root_tag(root: str) -> str:
+    """A short folder name identifying a data folder, for outputs derived from it."""
+    clean = os.path.basename(os.path.normpath(root)) or "root"
+    digest = hashlib.sha1(os.path.normpath(root).encode("utf-8")).hexdigest()[:10]
+    return f"{clean}-{digest}"
