@@ -22,6 +22,7 @@ calendar gap filling. A (market, Date) seen twice for one feature fails the job.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -255,3 +256,51 @@ FEATURE_TABLE_SQL = _features_sql(PRICE_FEATURES)
 
 # Generation, spot price and emissions per market and day, restated in SQL.
 DAILY_GENERATION_PRICE_EMISSIONS_SQL = _features_sql(GENERATION_PRICE_EMISSIONS)
+
+
+def affected_days(hourly: DataFrame, daily: DataFrame, cutoff) -> DataFrame:
+    """(market_id, Date) of every source row loaded at or after ``cutoff``."""
+    late = F.col(LOADED_AT) >= F.lit(cutoff)
+    return hourly.where(late).select(MARKET, DATE).unionByName(
+        daily.where(late).select(MARKET, DATE)).distinct()
+
+
+def refresh_features(spark: SparkSession, store_path: str, hourly: DataFrame, daily: DataFrame,
+                     cutoff, staging_path: str, specs=PRICE_FEATURES) -> DataFrame:
+    """Recompute the feature rows whose sources changed since ``cutoff`` and upsert them.
+
+    Only days with a source row loaded at or after the cutoff are rebuilt, from
+    all their source rows; unaffected rows of the stored table stay. The merged
+    market partitions are written to ``staging_path`` first and then replace
+    the store's partitions, so the store is never read and overwritten by the
+    same plan and a rerun repeats both idempotent steps.
+    """
+    days = affected_days(hourly, daily, cutoff)
+    fresh = build_features(hourly.join(days, [MARKET, DATE], "left_semi"),
+                           daily.join(days, [MARKET, DATE], "left_semi"), specs)
+    stored = read_feature_table(spark, store_path)
+    markets = days.select(MARKET).distinct()
+    kept = stored.join(markets, [MARKET], "left_semi").join(days, [MARKET, DATE], "left_anti")
+    merged = kept.unionByName(fresh.select(*stored.columns))
+    merged.write.mode("overwrite").parquet(staging_path)
+    (spark.read.parquet(staging_path).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(MARKET).parquet(store_path))
+    return read_feature_table(spark, store_path)
+
+
+def default_cutoff(hourly: DataFrame):
+    """The (approximate) 95th percentile of the hourly load times."""
+    micros = hourly.select(F.percentile_approx(F.unix_micros(LOADED_AT), 0.95, 10000)).first()[0]
+    return None if micros is None else datetime.fromtimestamp(micros / 1e6, tz=timezone.utc)
+
+
+def incremental_feature_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Store features of the rows loaded before a cutoff, then refresh them from all rows."""
+    hourly = read_table(spark, root, "hourly_series")
+    daily = read_table(spark, root, "daily_series")
+    cutoff = default_cutoff(hourly)
+    early = F.col(LOADED_AT) < F.lit(cutoff)
+    store = shared_path(spark, root_tag(root), "feature_table_incremental")
+    write_feature_table(build_features(hourly.where(early), daily.where(early)), store)
+    return refresh_features(spark, store, hourly, daily, cutoff,
+                            shared_path(spark, root_tag(root), "feature_table_staging"))
