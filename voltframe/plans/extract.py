@@ -392,3 +392,11 @@ def fetch_series_api(spark: SparkSession, root: str) -> DataFrame:
     calls = _calls(spark, root)
     requests = calls.select(*REQUEST).distinct()
     return replay_fetch(requests, calls)
+
+
+# The hourly records a streaming ingest of api_calls appends, restated in SQL.
+STREAM_INGEST_API_CALLS_SQL = _records_sql(
+    "hourly", "HourlyEntities", "call_id, ordinal, market_id, metric_code, variant", "Date",
+    "TRY_CAST(parent AS DATE) AS \"Date\", json_extract_string(e, '$.Values.code') AS entity_code, requested_at, "
+    + ", ".join(f"{_num_sql(f'json_extract_string(e, {chr(39)}$.Values.Hour{h:02d}{chr(39)})')} AS {c}"
+                for h, c in enumerate(hour_columns(), 1)))

@@ -51,11 +51,18 @@ def error_metrics(pairs: DataFrame, group: list[str], actual: str = "real_value"
                       (F.col("_bias_sum") / F.col("_n")).alias("bias"))
 
 
+def report_from_aggregates(agg: DataFrame) -> DataFrame:
+    """Per market report from the running aggregates of :func:`regression_aggregates`."""
+    rmse = F.sqrt(mse_expr())
+    return agg.select(MARKET, F.col("_n").alias("pairs"), rmse.alias("rmse"), r2_expr().alias("r2"),
+                      F.bround(rmse, 2).alias("rmse_shown"), F.bround(r2_expr(), 3).alias("r2_shown"))
+
+
 def report(pairs: DataFrame) -> DataFrame:
     """Per market: pairs, RMSE and R-squared, with display values rounded half to even."""
-    m = error_metrics(pairs, [MARKET])
-    return m.select(MARKET, "pairs", "rmse", "r2", F.bround("rmse", 2).alias("rmse_shown"),
-                    F.bround("r2", 3).alias("r2_shown"))
+    rows = pairs.where(F.col("real_value").isNotNull())
+    return report_from_aggregates(
+        rows.groupBy(MARKET).agg(*regression_aggregates("real_value", "predicted_value")))
 
 
 def monitor_report(spark: SparkSession, root: str) -> DataFrame:

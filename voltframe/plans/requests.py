@@ -29,6 +29,40 @@ from voltframe.sources.tables import read_table
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T00:00:00)?$"
 
 
+RECORD_SCHEMA = "map<string,string>"
+
+
+def map_day(m):
+    """The record's Date as a DATE when it is valid text, else NULL."""
+    text = m["Date"]
+    return F.when(text.rlike(DATE_PATTERN), F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd"))
+
+
+def map_reason(m):
+    """First failing check of a record parsed as a map of field texts; NULL when valid."""
+    checks = [(m.isNull(), "record"), (map_day(m).isNull(), "date")]
+    for f in FEATURES:
+        checks.append((m[f].isNull(), f"missing:{f}"))
+        checks.append((~m[f].rlike(DECIMAL_PATTERN), f"type:{f}"))
+    reason = None
+    for cond, label in checks:
+        reason = F.when(cond, F.lit(label)) if reason is None else reason.when(cond, F.lit(label))
+    return reason
+
+
+def request_stats(requests: DataFrame, keep: list[str]) -> DataFrame:
+    """Per request, without exploding: ``bad_body`` (1 if not a JSON array), ``records``
+    (array elements) and ``invalid`` (elements failing a record check)."""
+    elems = F.coalesce(F.from_json("body", "array<string>"), F.array().cast("array<string>"))
+    is_array = F.json_array_length("body").isNotNull()
+    invalid = F.aggregate(
+        F.transform(elems, lambda e: map_reason(F.from_json(e, RECORD_SCHEMA)).isNotNull().cast("long")),
+        F.lit(0).cast("long"), lambda a, b: a + b)
+    return requests.select(*keep, (~is_array).cast("long").alias("bad_body"),
+                           F.when(is_array, F.size(elems)).otherwise(0).cast("long").alias("records"),
+                           F.when(is_array, invalid).otherwise(0).cast("long").alias("invalid"))
+
+
 def request_records(requests: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per record: ``position``, ``valid``, ``reason``, ``Date`` and the typed features."""
     keep = keep or ["request_id", MARKET]
@@ -37,20 +71,11 @@ def request_records(requests: DataFrame, keep: list[str] | None = None) -> DataF
                             F.posexplode_outer(F.from_json("body", "array<string>")).alias("position", "_e"))
     # A body that is a JSON array with no element gives no record.
     elems = elems.where(~F.col("_ok") | F.col("position").isNotNull())
-    m = F.from_json(F.col("_e"), "map<string,string>")
+    m = F.from_json(F.col("_e"), RECORD_SCHEMA)
     parsed = elems.select(*keep, "_ok", "position", m.alias("_m"))
-    date_text = F.col("_m")["Date"]
-    day = F.when(date_text.rlike(DATE_PATTERN), F.try_to_date(F.substring(date_text, 1, 10), "yyyy-MM-dd"))
-    checks = [(~F.col("_ok"), "body"), (F.col("_m").isNull(), "record"), (day.isNull(), "date")]
-    for f in FEATURES:
-        v = F.col("_m")[f]
-        checks.append((v.isNull(), f"missing:{f}"))
-        checks.append((~v.rlike(DECIMAL_PATTERN), f"type:{f}"))
-    reason = None
-    for cond, label in checks:
-        reason = F.when(cond, F.lit(label)) if reason is None else reason.when(cond, F.lit(label))
+    reason = F.when(~F.col("_ok"), F.lit("body")).otherwise(map_reason(F.col("_m")))
     out = parsed.select(*keep, F.col("position").cast("int").alias("position"), reason.alias("reason"),
-                        day.alias("_day"), *[F.col("_m")[f].alias(f"_{f}") for f in FEATURES])
+                        map_day(F.col("_m")).alias("_day"), *[F.col("_m")[f].alias(f"_{f}") for f in FEATURES])
     valid = F.col("reason").isNull()
     return out.select(*keep, "position", valid.alias("valid"), "reason",
                       F.when(valid, F.col("_day")).alias("Date"),
@@ -126,3 +151,17 @@ SELECT request_id, position, market_id, reason IS NULL AS valid, reason,
        CASE WHEN reason IS NULL THEN CAST(substr(dt, 1, 10) AS DATE) END AS "Date"
 FROM v
 """
+
+
+# Hourly per-market request counts, restated over the validation SQL.
+REQUEST_COUNTS_SQL = f"""
+WITH v AS ({VALIDATE_SCORING_REQUESTS_SQL})
+SELECT s.market_id, time_bucket(INTERVAL 1 HOUR, s.received_at) AS window_start, count(*) AS requests,
+       CAST(coalesce(sum(x.bad), 0) AS BIGINT) AS bad_bodies, CAST(coalesce(sum(x.recs), 0) AS BIGINT) AS records,
+       CAST(coalesce(sum(x.inv), 0) AS BIGINT) AS invalid
+FROM scoring_requests s LEFT JOIN (
+  SELECT request_id, max(CASE WHEN reason = 'body' THEN 1 ELSE 0 END) AS bad,
+         count(position) AS recs, count(position) FILTER (WHERE NOT valid) AS inv
+  FROM v GROUP BY request_id) x USING (request_id)
+GROUP BY ALL
+"""

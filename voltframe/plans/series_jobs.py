@@ -199,3 +199,16 @@ def align_daily_series(spark: SparkSession, root: str) -> DataFrame:
     """One wide row per market and day, a column per system-level series."""
     long = system_daily_long(_hourly(spark, root), _daily(spark, root))
     return align_series(long, [MARKET], DATE, "series", "value")
+
+
+# Current rows in the column order of the streaming store.
+CURRENT_HOURLY_SQL = f"""
+SELECT market_id, metric_code, variant, entity_code, "Date", loaded_at, {HOURS}
+FROM ({current_sql('hourly_series')})
+"""
+
+# Per series and day: current rows and the total of their present cells.
+DAILY_TOTALS_SQL = f"""
+SELECT market_id, metric_code, variant, "Date", count(*) AS entities, sum({present_sum_sql()}) AS total
+FROM ({current_sql('hourly_series')}) GROUP BY ALL
+"""
