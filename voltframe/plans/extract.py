@@ -400,3 +400,29 @@ STREAM_INGEST_API_CALLS_SQL = _records_sql(
     "TRY_CAST(parent AS DATE) AS \"Date\", json_extract_string(e, '$.Values.code') AS entity_code, requested_at, "
     + ", ".join(f"{_num_sql(f'json_extract_string(e, {chr(39)}$.Values.Hour{h:02d}{chr(39)})')} AS {c}"
                 for h, c in enumerate(hour_columns(), 1)))
+
+
+def _refresh_merge_sql() -> str:
+    from voltframe.plans.sqlparts import current_sql
+
+    hours = ", ".join(hour_columns())
+    src = FLATTEN_HOURLY_RESPONSES_SQL.replace(
+        "WITH c AS (SELECT * FROM api_calls WHERE endpoint = 'hourly' AND http_status = 200 AND json_valid(body))",
+        "WITH c AS (SELECT * FROM api_calls a SEMI JOIN (SELECT DISTINCT metric_code, variant FROM metric_catalog) k "
+        "USING (metric_code, variant) WHERE endpoint = 'hourly' AND http_status = 200 AND json_valid(body) "
+        "QUALIFY row_number() OVER (PARTITION BY market_id, endpoint, metric_code, variant, request_start, request_end "
+        "ORDER BY requested_at DESC) = 1)")
+    return f"""
+WITH s AS (SELECT f.*, a.requested_at AS loaded_at FROM ({src}) f JOIN api_calls a USING (call_id)),
+u AS (SELECT market_id, metric_code, variant, entity_code, "Date", {hours}, loaded_at, 1 AS t, 0 AS o
+      FROM ({current_sql('hourly_series')})
+      UNION ALL
+      SELECT market_id, metric_code, variant, entity_code, "Date", {hours}, loaded_at, 0 AS t, -ordinal AS o FROM s)
+SELECT market_id, metric_code, variant, entity_code, "Date", {hours}, loaded_at FROM u
+QUALIFY row_number() OVER (PARTITION BY market_id, metric_code, variant, entity_code, "Date"
+                           ORDER BY loaded_at DESC, t DESC, o DESC) = 1
+"""
+
+
+# The hourly store after upserting a refresh's responses, restated in SQL.
+REFRESH_HOURLY_MERGE_SQL = _refresh_merge_sql()

@@ -212,3 +212,15 @@ DAILY_TOTALS_SQL = f"""
 SELECT market_id, metric_code, variant, "Date", count(*) AS entities, sum({present_sum_sql()}) AS total
 FROM ({current_sql('hourly_series')}) GROUP BY ALL
 """
+
+
+# System-level daily series aligned on date, one column per series (sorted by name).
+ALIGN_DAILY_SERIES_SQL = f"""
+WITH long AS (
+  SELECT market_id, "Date", metric_code || '_' || CAST(variant AS VARCHAR) AS series, {present_sum_sql()} AS value
+  FROM ({current_sql('hourly_series', "entity_code = 'SYS'")})
+  UNION ALL
+  SELECT market_id, "Date", metric_code || '_' || CAST(variant AS VARCHAR) AS series, {parse_decimal_sql('Value')} AS value
+  FROM ({current_sql('daily_series', "entity_code = 'SYS'")}))
+PIVOT long ON series USING max(value) GROUP BY market_id, "Date"
+"""
