@@ -147,3 +147,24 @@ def test_best_run_puts_missing_mse_last(spark):
     runs = spark.createDataFrame([("e", "r1", 2.0, t), ("e", "r2", None, t), ("e", "r3", 1.0, t),
                                   ("e", "r4", NAN, t)], "experiment string, run_id string, mse double, started_at timestamp")
     assert best_runs(runs).first().run_id == "r3"
+
+
+def test_coerce_columns_all_or_nothing(spark):
+    from voltframe.operators.columns import coerce_columns, fill_zero
+
+    df = spark.createDataFrame([("1", "2024-01-01", "1", "a"), ("2.5", "2024-01-02", "x", ""), ("", None, "3", "b")],
+                               "n string, d string, mixed string, s string")
+    out = coerce_columns(df)
+    assert [f.dataType.simpleString() for f in out.schema.fields] == ["double", "date", "string", "string"]
+    rows = out.orderBy("d").collect()
+    assert [r.n for r in rows] == [None, 1.0, 2.5] and rows[0].s == "b" and rows[2].s is None
+    filled = fill_zero(out, ["n", "absent"])
+    assert sorted(r.n for r in filled.collect()) == [0.0, 1.0, 2.5]
+
+
+def test_feature_plan_stays_in_the_jvm(spark, sf_small):
+    from voltframe.plans.features import features_of
+
+    plan = features_of(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    assert "SortMergeJoin" not in plan and "CartesianProduct" not in plan

@@ -1,0 +1,68 @@
+"""File and table sources and sinks.
+
+Readers are lazy and keep Spark's pushdown; writers replace or append whole
+datasets. Helpers here take paths or table names from the caller.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from voltframe.operators.columns import coerce_columns
+
+
+def jsonl_scan(spark: SparkSession, path: str, coerce: bool = True) -> DataFrame:
+    """JSON Lines with an inferred schema, then all-or-nothing typing of text columns."""
+    df = spark.read.option("primitivesAsString", "true").json(path)
+    return coerce_columns(df) if coerce else df
+
+
+def jsonl_sink(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """One JSON object per row, every field written (nulls included), replacing ``path``."""
+    w = df.write.mode("overwrite").option("ignoreNullFields", "false")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.json(path)
+
+
+def csv_sink(df: DataFrame, path: str) -> None:
+    """CSV with a header row and ISO dates, replacing ``path``."""
+    (df.write.mode("overwrite").option("header", True).option("dateFormat", "yyyy-MM-dd")
+     .option("nullValue", "").csv(path))
+
+
+def sql_scan(spark: SparkSession, query_or_table: str) -> DataFrame:
+    """A catalog table by name, or the result of a SQL query."""
+    text = query_or_table.strip()
+    return spark.sql(text) if " " in text else spark.table(text)
+
+
+def jdbc_scan(spark: SparkSession, url: str, table: str, properties: dict | None = None,
+              partition_column: str | None = None, lower: int | None = None, upper: int | None = None,
+              partitions: int = 8) -> DataFrame:
+    """An external table over JDBC; with a numeric ``partition_column`` the read is split
+    into ``partitions`` parallel range queries."""
+    props = properties or {}
+    if partition_column:
+        return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower,
+                               upperBound=upper, numPartitions=partitions, properties=props)
+    return spark.read.jdbc(url, table, properties=props)
+
+
+def replace_table(df: DataFrame, target: str, partition_by: list[str] | None = None) -> None:
+    """Replace a Parquet dataset (a path) or a catalog table (a name) with ``df``."""
+    w = df.write.mode("overwrite")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    if "/" in target:
+        w.parquet(target)
+    else:
+        w.saveAsTable(target)
+
+
+def append_rows(df: DataFrame, target: str, partition_by: list[str] | None = None) -> None:
+    """Append ``df`` to a Parquet dataset in one job."""
+    w = df.write.mode("append")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(target)
