@@ -141,3 +141,46 @@ SELECT experiment, run_id, market_id, mse, model_path FROM training_runs
 QUALIFY row_number() OVER (PARTITION BY experiment
   ORDER BY (mse IS NULL OR isnan(mse)), CASE WHEN NOT isnan(mse) THEN mse END, started_at DESC, run_id) = 1
 """
+
+
+def feature_drift(spark: SparkSession, root: str, recent_days: int = 30) -> DataFrame:
+    """Per market and feature, the mean of the last ``recent_days`` days of the feature
+    table against the mean and population spread of all earlier days, and the shift
+    in units of that spread (NULL when the earlier days do not vary)."""
+    from voltframe.schema import FEATURES
+
+    ft = feature_table(spark, root)
+    pairs = ", ".join(f"'{f}', `{f}`" for f in FEATURES)
+    long = ft.select(MARKET, DATE, F.expr(f"stack({len(FEATURES)}, {pairs}) as (feature, value)"))
+    last = ft.groupBy(MARKET).agg(F.max(DATE).alias("_last"))
+    tagged = long.join(last, MARKET).withColumn(
+        "_recent", F.col(DATE) > F.date_sub("_last", recent_days))
+    agg = tagged.groupBy(MARKET, "feature").agg(
+        F.avg(F.when(F.col("_recent"), F.col("value"))).alias("recent_mean"),
+        F.avg(F.when(~F.col("_recent"), F.col("value"))).alias("base_mean"),
+        F.stddev_pop(F.when(~F.col("_recent"), F.col("value"))).alias("base_std"))
+    return agg.select(MARKET, "feature", "recent_mean", "base_mean", "base_std",
+                      F.when(F.col("base_std") > 0, (F.col("recent_mean") - F.col("base_mean"))
+                             / F.col("base_std")).alias("shift"))
+
+
+def _drift_sql() -> str:
+    from voltframe.schema import FEATURES
+
+    return f"""
+WITH {FT_CTE},
+long AS (UNPIVOT (SELECT market_id, "Date", {', '.join(FEATURES)} FROM ft) ON {', '.join(FEATURES)}
+         INTO NAME feature VALUE value),
+t AS (SELECT *, "Date" > max("Date") OVER (PARTITION BY market_id) - 30 AS recent FROM ft)
+SELECT market_id, feature, recent_mean, base_mean, base_std,
+       CASE WHEN base_std > 0 THEN (recent_mean - base_mean) / base_std END AS shift
+FROM (SELECT l.market_id, l.feature,
+             avg(CASE WHEN t.recent THEN l.value END) AS recent_mean,
+             avg(CASE WHEN NOT t.recent THEN l.value END) AS base_mean,
+             stddev_pop(CASE WHEN NOT t.recent THEN l.value END) AS base_std
+      FROM long l JOIN t ON l.market_id = t.market_id AND l."Date" = t."Date" GROUP BY ALL)
+"""
+
+
+# Feature drift restated in SQL over the feature table's own restatement.
+FEATURE_DRIFT_SQL = _drift_sql()

@@ -258,3 +258,28 @@ def approx_distinct_entities(spark: SparkSession, root: str, lg_k: int = 14) ->
     pair = F.concat_ws("\u0001", MARKET, ENTITY)
     return both.groupBy(METRIC, VARIANT).agg(
         F.hll_sketch_estimate(F.hll_sketch_agg(pair, lg_k)).alias("approx_entities"))
+
+
+def stale_series(spark: SparkSession, root: str) -> DataFrame:
+    """Per market and series: last observed day, last load time, and how many days the
+    series lags behind the market's most recent day over all series."""
+    cols = [MARKET, METRIC, VARIANT, DATE, LOADED_AT]
+    both = read_table(spark, root, "hourly_series").select(*cols).unionByName(
+        read_table(spark, root, "daily_series").select(*cols))
+    per = both.groupBy(MARKET, METRIC, VARIANT).agg(F.max(DATE).alias("last_day"),
+                                                    F.max(LOADED_AT).alias("last_loaded"))
+    latest = per.groupBy(MARKET).agg(F.max("last_day").alias("_market_last"))
+    return per.join(latest, MARKET).select(
+        MARKET, METRIC, VARIANT, "last_day", "last_loaded",
+        F.datediff("_market_last", "last_day").alias("days_behind"))
+
+
+STALE_SERIES_SQL = """
+WITH per AS (SELECT market_id, metric_code, variant, max("Date") AS last_day, max(loaded_at) AS last_loaded
+             FROM (SELECT market_id, metric_code, variant, "Date", loaded_at FROM hourly_series
+                   UNION ALL SELECT market_id, metric_code, variant, "Date", loaded_at FROM daily_series)
+             GROUP BY ALL)
+SELECT market_id, metric_code, variant, last_day, last_loaded,
+       CAST(datediff('day', last_day, max(last_day) OVER (PARTITION BY market_id)) AS INTEGER) AS days_behind
+FROM per
+"""
