@@ -16,6 +16,7 @@ from voltframe.operators.current import latest_rows
 from voltframe.plans.sqlparts import DECIMAL_RE_SQL
 from voltframe.schema import DATE, ENTITY, LOADED_AT, MARKET, METRIC, SERIES_KEY, VARIANT, hour_columns
 from voltframe.session import root_tag, shared_path
+from voltframe.sources import store
 from voltframe.sources.tables import read_table
 
 REQUEST = [MARKET, "endpoint", METRIC, VARIANT, "request_start", "request_end"]
@@ -347,30 +348,18 @@ def merge_hourly(target: DataFrame, source: DataFrame) -> DataFrame:
 
 
 def upsert_store(spark: SparkSession, store_path: str, source: DataFrame, staging_path: str) -> DataFrame:
-    """Merge ``source`` into the hourly store at ``store_path`` (partitioned by market and metric).
-
-    Only the partitions the source touches are rewritten. The merged rows are
-    first written to ``staging_path`` and the store's partitions are then
-    replaced from that copy, so the store is never read and overwritten by the
-    same plan, and a rerun after a stop repeats both idempotent steps.
-    """
-    store = spark.read.parquet(store_path)
-    touched = source.select(MARKET, METRIC).distinct()
-    target = store.join(touched, [MARKET, METRIC], "left_semi")
-    merge_hourly(target, source).write.mode("overwrite").parquet(staging_path)
-    (spark.read.parquet(staging_path).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(MARKET, METRIC).parquet(store_path))
-    return spark.read.parquet(store_path)
+    """Merge refresh rows into the hourly store (see :mod:`voltframe.sources.store`)."""
+    cols = [*SERIES_KEY, *hour_columns(), LOADED_AT]
+    store.upsert(spark, store_path, source, merge_hourly, cols, staging_path)
+    return store.read_store(spark, store_path, cols)
 
 
 def refresh_hourly_merge(spark: SparkSession, root: str) -> DataFrame:
     """Build the hourly store from the current rows, then upsert the refresh's responses."""
-    store = shared_path(spark, root_tag(root), "hourly_store")
-    current = latest_rows(read_table(spark, root, "hourly_series"))
-    current.write.mode("overwrite").partitionBy(MARKET, METRIC).parquet(store)
+    path = shared_path(spark, root_tag(root), "hourly_store")
+    store.write_store(latest_rows(read_table(spark, root, "hourly_series")), path)
     source = refresh_rows(_calls(spark, root), _catalog(spark, root))
-    merged = upsert_store(spark, store, source, shared_path(spark, root_tag(root), "hourly_store_staging"))
-    return merged.select(*SERIES_KEY, *hour_columns(), LOADED_AT)
+    return upsert_store(spark, path, source, shared_path(spark, root_tag(root), "hourly_store_staging"))
 
 
 def replay_fetch(requests: DataFrame, recorded: DataFrame) -> DataFrame:

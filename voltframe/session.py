@@ -9,11 +9,14 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Recommended settings for every job: adaptive execution (coalescing small
-# shuffle partitions and splitting skewed join partitions), UTC session time,
-# Arrow for pandas exchange, and no web UI.
+# shuffle partitions towards 128 MB and splitting skewed join partitions),
+# UTC session time, Arrow for pandas exchange, and no web UI. On a cluster,
+# set spark.sql.shuffle.partitions high (for example 4x the cores) and let
+# adaptive execution coalesce it.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",

@@ -3,7 +3,7 @@
 * :func:`stream_ingest_api_calls` flattens every successful hourly API call
   into raw rows exactly once and quarantines the other calls.
 * :func:`stream_current_hourly` keeps the current version of every series-day
-  in a store partitioned by market and metric: each micro-batch is reduced to
+  in a store partitioned by market, metric and month: each micro-batch is reduced to
   its latest rows and merged, so arrival order does not matter.
 * :func:`stream_daily_totals` maintains per series and day the total of the
   current rows: after a batch is merged, only the days it touched are
@@ -24,6 +24,7 @@ from voltframe.operators.current import latest_rows
 from voltframe.plans.extract import call_reason, merge_hourly
 from voltframe.schema import DATE, ENTITY, LOADED_AT, MARKET, METRIC, SERIES_KEY, VARIANT, hour_columns
 from voltframe.session import root_tag, shared_path
+from voltframe.sources import store
 from voltframe.sources.tables import read_table
 from voltframe.streaming.runner import drain, read_batches, read_or_empty, table_stream, write_batch
 
@@ -57,15 +58,11 @@ def stream_ingest_api_calls(spark: SparkSession, root: str) -> DataFrame:
 CURRENT_COLUMNS = [*SERIES_KEY, *hour_columns(), LOADED_AT]
 
 
-def merge_batch(spark: SparkSession, rows: DataFrame, store: str, staging: str, schema) -> DataFrame:
+def merge_batch(spark: SparkSession, rows: DataFrame, path: str, staging: str, schema) -> DataFrame:
     """Merge one batch's latest rows into the current-rows store; returns the batch's days."""
     batch = latest_rows(rows.select(*CURRENT_COLUMNS)).withColumn("ordinal", F.lit(0))
-    existing = read_or_empty(spark, store, schema)
-    touched = batch.select(MARKET, METRIC).distinct()
-    target = existing.join(touched, [MARKET, METRIC], "left_semi").select(*CURRENT_COLUMNS)
-    merge_hourly(target, batch).select(*CURRENT_COLUMNS).write.mode("overwrite").parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(MARKET, METRIC).parquet(store))
+    store.upsert(spark, path, batch, lambda t, b: merge_hourly(t, b).select(*CURRENT_COLUMNS),
+                 CURRENT_COLUMNS, staging, schema)
     return batch.select(MARKET, METRIC, VARIANT, DATE).distinct()
 
 
@@ -77,13 +74,13 @@ def read_table_schema(spark: SparkSession, root: str):
 def stream_current_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Drain ``hourly_series`` as a stream into a store of current rows per series-day."""
     base = shared_path(spark, root_tag(root), "streams", "current_hourly")
-    store, staging = f"{base}/store", f"{base}/staging"
+    path, staging = f"{base}/store", f"{base}/staging"
     schema = read_table_schema(spark, root)
     rows = table_stream(spark, root, "hourly_series")
     drain(rows.writeStream.foreachBatch(
-        lambda df, b: merge_batch(spark, df, store, f"{staging}/batch_id={b}", schema)),
+        lambda df, b: merge_batch(spark, df, path, f"{staging}/batch_id={b}", schema)),
         f"{base}/checkpoint")
-    cur = read_or_empty(spark, store, schema)
+    cur = store.read_store(spark, path, CURRENT_COLUMNS, schema)
     return cur.select(MARKET, METRIC, VARIANT, ENTITY, DATE, LOADED_AT, *hour_columns())
 
 
@@ -91,11 +88,12 @@ TOTALS_SCHEMA = ("market_id string, variant int, Date date, entities bigint, tot
                  "metric_code string")
 
 
-def totals_batch(spark: SparkSession, rows: DataFrame, store: str, totals: str, staging: str,
+def totals_batch(spark: SparkSession, rows: DataFrame, path: str, totals: str, staging: str,
                  schema) -> None:
     """Merge a batch into the current rows, then recompute and upsert the days it touched."""
-    days = merge_batch(spark, rows, store, f"{staging}/rows", schema)
-    current = spark.read.parquet(store).join(days, [MARKET, METRIC, VARIANT, DATE], "left_semi")
+    days = merge_batch(spark, rows, path, f"{staging}/rows", schema)
+    current = store.read_store(spark, path, CURRENT_COLUMNS).join(
+        days, [MARKET, METRIC, VARIANT, DATE], "left_semi")
     fresh = current.groupBy(MARKET, METRIC, VARIANT, DATE).agg(
         F.count(F.lit(1)).alias("entities"), F.sum(present_sum()).alias("total"))
     existing = read_or_empty(spark, totals, spark.createDataFrame([], TOTALS_SCHEMA).schema)
@@ -111,11 +109,11 @@ def totals_batch(spark: SparkSession, rows: DataFrame, store: str, totals: str,
 def stream_daily_totals(spark: SparkSession, root: str) -> DataFrame:
     """Drain ``hourly_series`` as a stream, keeping per series and day the current total."""
     base = shared_path(spark, root_tag(root), "streams", "daily_totals")
-    store, totals, staging = f"{base}/store", f"{base}/totals", f"{base}/staging"
+    path, totals, staging = f"{base}/store", f"{base}/totals", f"{base}/staging"
     schema = read_table_schema(spark, root)
     rows = table_stream(spark, root, "hourly_series")
     drain(rows.writeStream.foreachBatch(
-        lambda df, b: totals_batch(spark, df, store, totals, f"{staging}/batch_id={b}", schema)),
+        lambda df, b: totals_batch(spark, df, path, totals, f"{staging}/batch_id={b}", schema)),
         f"{base}/checkpoint")
     out = read_or_empty(spark, totals, spark.createDataFrame([], TOTALS_SCHEMA).schema)
     return out.select(MARKET, METRIC, VARIANT, DATE, "entities", "total")
