@@ -58,3 +58,14 @@ def test_stream_ingest_adds_nothing_on_restart(spark, sf01):
     a = stream_series.stream_ingest_api_calls(spark, sf01).count()
     b = stream_series.stream_ingest_api_calls(spark, sf01).count()
     assert a == b > 0
+
+
+def test_stream_scoring_equals_batch_scoring(spark, sf01):
+    from voltframe.plans.scoring import score_requests_batch
+
+    keys = ["request_id", "position"]
+    batch = score_requests_batch(spark, sf01).select(*keys, F.col("predicted_precio_bolsa_sistema_daily").alias("b"))
+    stream = stream_serving.stream_score_requests(spark, sf01).select(
+        *keys, F.col("predicted_precio_bolsa_sistema_daily").alias("s"))
+    assert batch.count() == stream.count() > 0
+    assert batch.join(stream, keys).where(F.col("b") != F.col("s")).count() == 0

@@ -81,3 +81,30 @@ def test_value_types_all_or_nothing(spark):
     df = spark.createDataFrame(rows, "metric_code string, variant int, Value string")
     got = {r.metric_code: (r.value_type, r.rows, r.missing) for r in value_types(df).collect()}
     assert got == {"A": ("double", 3, 1), "B": ("string", 2, 0), "C": ("date", 2, 1), "D": ("string", 1, 0)}
+
+
+def test_fetch_retries_until_success(spark):
+    from voltframe.sources.api import fetch
+
+    class FlakyTransport:
+        """Made-up service: fails the first call of every request, then answers."""
+
+        def __init__(self):
+            self.seen = set()
+
+        def send(self, endpoint, payload):
+            key = (endpoint, payload["MetricId"], payload.get("StartDate"))
+            if key not in self.seen:
+                self.seen.add(key)
+                return 503, None
+            return 200, json.dumps({"Items": [], "echo": payload})
+
+    schema = ("request_id long, endpoint string, metric_code string, variant int, entity string, "
+              "request_start date, request_end date")
+    d = dt.date(2024, 4, 1)
+    reqs = spark.createDataFrame([(1, "hourly", "X", 0, "Sistema", d, d),
+                                  (2, "list", "L", 0, "Sistema", None, None)], schema)
+    out = {r.request_id: r for r in fetch(reqs, FlakyTransport(), max_attempts=3, backoff=0).collect()}
+    assert out[1].http_status == 200 and out[1].attempts == 2
+    assert json.loads(out[1].body)["echo"]["StartDate"] == "2024-04-01"
+    assert "StartDate" not in json.loads(out[2].body)["echo"]
