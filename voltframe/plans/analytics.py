@@ -204,3 +204,73 @@ def approx_price_quantiles(spark: SparkSession, root: str, accuracy: int = 10000
         F.count(F.lit(1)).alias("cells"), q.alias("_q"))
     return out.select(MARKET, "year", "cells", F.col("_q")[0].alias("p50"),
                       F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))
+
+# System series of the daily energy balance: output column, metric code, sign.
+BALANCE_TERMS = (
+    ("generation", "GenTotal", 1.0),
+    ("imports", "ImpEner", 1.0),
+    ("exports", "ExpEner", -1.0),
+    ("losses", "LossEner", -1.0),
+    ("demand", "DemReal", -1.0),
+)
+
+
+def energy_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Per market and day, the system energy balance from current system rows:
+    generation + imports - exports - losses - demand, on days with generation and
+    demand; a series without a row that day counts as 0 in the residual."""
+    specs = tuple(FeatureSpec(name, metric, 0, "sum") for name, metric, _ in BALANCE_TERMS)
+    wide = build_features(_hourly(spark, root), read_table(spark, root, "daily_series"), specs)
+    wide = wide.where(F.col("generation").isNotNull() & F.col("demand").isNotNull())
+    residual = None
+    for name, _, sign in BALANCE_TERMS:
+        term = F.coalesce(F.col(name), F.lit(0.0)) * F.lit(sign)
+        residual = term if residual is None else residual + term
+    return wide.select(MARKET, DATE, *[n for n, _, _ in BALANCE_TERMS], residual.alias("residual"),
+                       F.when(F.col("demand") != 0, residual / F.col("demand")).alias("residual_share"))
+
+
+def _balance_sql() -> str:
+    cols = ", ".join(
+        f"max(CASE WHEN metric_code = '{m}' THEN v END) AS {n}" for n, m, _ in BALANCE_TERMS)
+    resid = " + ".join(f"coalesce({n}, 0) * {s}" for n, _, s in BALANCE_TERMS)
+    metrics = ", ".join(f"'{m}'" for _, m, _ in BALANCE_TERMS)
+    cur = current_sql("hourly_series", f"metric_code IN ({metrics}) AND variant = 0 AND entity_code = 'SYS'")
+    return f"""
+SELECT market_id, "Date", {', '.join(n for n, _, _ in BALANCE_TERMS)}, ({resid}) AS residual,
+       CASE WHEN demand <> 0 THEN ({resid}) / demand END AS residual_share
+FROM (SELECT market_id, "Date", {cols}
+      FROM (SELECT market_id, "Date", metric_code, {present_sum_sql()} AS v FROM ({cur})) GROUP BY ALL)
+WHERE generation IS NOT NULL AND demand IS NOT NULL
+"""
+
+
+# The daily energy balance restated in SQL.
+ENERGY_BALANCE_SQL = _balance_sql()
+
+
+def plant_capacity_factor(spark: SparkSession, root: str) -> DataFrame:
+    """Per market, plant and day: generation of the current plant row over what its
+    listed capacity could produce in 24 hours (kWh over MW x 1000 x 24); plants with
+    no listed capacity get NULL."""
+    h = _hourly(spark, root).where((F.col(METRIC) == "GenTotal") & (F.col(VARIANT) == 1))
+    gen = latest_values(h, {"generation": present_sum()})
+    plants = latest_rows(read_table(spark, root, "entity_list").where(F.col("list_name") == "plants")
+                         .select(MARKET, "code", "capacity_mw", "listed_on"),
+                         key=[MARKET, "code"], order_col="listed_on")
+    joined = gen.join(plants, (gen[MARKET] == plants[MARKET]) & (gen[ENTITY] == plants["code"]), "left")
+    cap = plants["capacity_mw"]
+    return joined.select(gen[MARKET].alias(MARKET), gen[ENTITY].alias(ENTITY), gen[DATE].alias(DATE),
+                         "generation", cap.alias("capacity_mw"),
+                         F.when(cap > 0, F.col("generation") / (cap * F.lit(24000.0))).alias("capacity_factor"))
+
+
+PLANT_CAPACITY_FACTOR_SQL = f"""
+WITH g AS (SELECT market_id, entity_code, "Date", {present_sum_sql()} AS generation
+           FROM ({current_sql('hourly_series', "metric_code = 'GenTotal' AND variant = 1")})),
+p AS (SELECT market_id, code, capacity_mw FROM entity_list WHERE list_name = 'plants'
+      QUALIFY row_number() OVER (PARTITION BY market_id, code ORDER BY listed_on DESC) = 1)
+SELECT g.market_id, g.entity_code, g."Date", g.generation, p.capacity_mw,
+       CASE WHEN p.capacity_mw > 0 THEN g.generation / (p.capacity_mw * 24000.0) END AS capacity_factor
+FROM g LEFT JOIN p ON g.market_id = p.market_id AND g.entity_code = p.code
+"""
