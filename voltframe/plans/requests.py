@@ -94,27 +94,24 @@ def strict(records: DataFrame) -> DataFrame:
         *[F.when(~bad, F.col(f)).alias(f) for f in FEATURES])
 
 
-def validate(requests: DataFrame, valid_path: str | None = None, rejects_path: str | None = None,
-             strict_mode: bool = False) -> DataFrame:
-    """Validate request bodies; optionally store valid records and rejects separately."""
+def validate(requests: DataFrame, out_path: str, strict_mode: bool = False) -> DataFrame:
+    """Validate request bodies and store the records in one pass, partitioned by validity:
+    ``out_path/valid=true`` holds the valid records with their typed features and
+    ``out_path/valid=false`` the rejects with their reasons. Returns the stored records."""
     records = request_records(requests)
     if strict_mode:
         records = strict(records)
-    if valid_path:
-        records.where("valid").drop("valid", "reason").write.mode("overwrite").parquet(valid_path)
-    if rejects_path:
-        records.where(~F.col("valid")).select("request_id", MARKET, "position", "reason") \
-            .write.mode("overwrite").parquet(rejects_path)
-    return records
+    records.write.mode("overwrite").partitionBy("valid").parquet(out_path)
+    stored = requests.sparkSession.read.parquet(out_path)
+    return stored.withColumn("valid", F.col("valid").cast("boolean")).select(*records.columns)
 
 
 def validate_scoring_requests(spark: SparkSession, root: str) -> DataFrame:
     """Every scoring request record with its validity and first failing check."""
     from voltframe.session import root_tag, shared_path
 
-    tag = root_tag(root)
     records = validate(read_table(spark, root, "scoring_requests"),
-                       shared_path(spark, tag, "valid_records"), shared_path(spark, tag, "rejected_records"))
+                       shared_path(spark, root_tag(root), "validated_records"))
     return records.select("request_id", "position", MARKET, "valid", "reason", "Date")
 
 

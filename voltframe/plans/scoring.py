@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltframe.plans.features import feature_table
-from voltframe.plans.requests import request_records
+from voltframe.plans.requests import validate
 from voltframe.plans.sampling_jobs import draw_test_set, select_batch_from
 from voltframe.plans.training import best_models, score_by_market
 from voltframe.schema import DATE, FEATURES, MARKET, PREDICTION
@@ -64,10 +64,9 @@ def score_records(models, records: DataFrame) -> DataFrame:
 
 def score_requests_batch(spark: SparkSession, root: str) -> DataFrame:
     """Validate and score every scoring request; log predictions and store rejects."""
-    records = request_records(read_table(spark, root, "scoring_requests"))
     tag = root_tag(root)
-    records.where(~F.col("valid")).select("request_id", MARKET, "position", "reason") \
-        .write.mode("overwrite").parquet(shared_path(spark, tag, "request_rejects"))
+    records = validate(read_table(spark, root, "scoring_requests"),
+                       shared_path(spark, tag, "request_records"))
     models = best_models(spark, root, feature_table(spark, root))
     scored = score_records(models, records)
     path = shared_path(spark, tag, "request_predictions")
