@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from voltframe.plans.features import feature_table
 from voltframe.plans.requests import validate
 from voltframe.plans.sampling_jobs import draw_test_set, select_batch_from
-from voltframe.plans.training import best_models, score_by_market
+from voltframe.plans.training import best_models, score_to_table
 from voltframe.schema import DATE, FEATURES, MARKET, PREDICTION
 from voltframe.session import root_tag, shared_path
 from voltframe.sources.tables import read_table
@@ -43,23 +43,24 @@ def score_batch(spark: SparkSession, root: str, batch: int = 1, market: str | No
         return spark.createDataFrame([], schema)
     models = best_models(spark, root, feature_table(spark, root))
     request_id = F.xxhash64(F.lit(f"batch:{batch}:{market or '*'}"))
-    scored = score_by_market(models, rows, [MARKET, DATE, *FEATURES]).select(
-        F.col(DATE).cast("timestamp_ntz").alias("prediction_date"), MARKET, *FEATURES,
-        F.col("prediction").alias(PREDICTION), "run_id", request_id.alias("request_id"))
-    path = prediction_log_path(spark, root)
-    append_predictions(scored, path)
-    log = spark.read.parquet(path)
-    mine = log.join(scored.select("request_id").limit(1), "request_id", "left_semi")
-    return mine.select("prediction_date", MARKET, PREDICTION, "run_id", "request_id")
+    scored = score_to_table(
+        models, rows, [MARKET, DATE, *FEATURES],
+        lambda s: s.select(F.col(DATE).cast("timestamp_ntz").alias("prediction_date"), MARKET, *FEATURES,
+                           F.col("prediction").alias(PREDICTION), "run_id", request_id.alias("request_id")),
+        shared_path(spark, root_tag(root), "batch_predictions"))
+    append_predictions(scored, prediction_log_path(spark, root))
+    return scored.select("prediction_date", MARKET, PREDICTION, "run_id", "request_id")
 
 
-def score_records(models, records: DataFrame) -> DataFrame:
-    """Score valid request records with their market's model."""
+def score_records(models, records: DataFrame, path: str) -> DataFrame:
+    """Score valid request records with their market's model; stored at ``path``."""
     valid = records.where("valid")
-    scored = score_by_market(models, valid, ["request_id", "position", MARKET, DATE, *FEATURES])
-    return scored.select("request_id", "position", MARKET,
-                         F.col(DATE).cast("timestamp_ntz").alias("prediction_date"),
-                         "run_id", F.col("prediction").alias(PREDICTION), *FEATURES)
+    return score_to_table(
+        models, valid, ["request_id", "position", MARKET, DATE, *FEATURES],
+        lambda s: s.select("request_id", "position", MARKET,
+                           F.col(DATE).cast("timestamp_ntz").alias("prediction_date"),
+                           "run_id", F.col("prediction").alias(PREDICTION), *FEATURES),
+        path)
 
 
 def score_requests_batch(spark: SparkSession, root: str) -> DataFrame:
@@ -68,9 +69,6 @@ def score_requests_batch(spark: SparkSession, root: str) -> DataFrame:
     records = validate(read_table(spark, root, "scoring_requests"),
                        shared_path(spark, tag, "request_records"))
     models = best_models(spark, root, feature_table(spark, root))
-    scored = score_records(models, records)
-    path = shared_path(spark, tag, "request_predictions")
-    scored.write.mode("overwrite").parquet(path)
-    out = spark.read.parquet(path)
+    out = score_records(models, records, shared_path(spark, tag, "request_predictions"))
     append_predictions(out, prediction_log_path(spark, root))
     return out.select("request_id", "position", MARKET, "prediction_date", "run_id", PREDICTION)

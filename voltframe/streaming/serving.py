@@ -65,8 +65,8 @@ def stream_score_requests(spark: SparkSession, root: str) -> DataFrame:
         records = request_records(batch)
         write_batch(records.where(~F.col("valid")).select("request_id", MARKET, "position", "reason"),
                     rejects_folder, batch_id)
-        write_batch(score_records(models, records), scored_folder, batch_id)
-        append_predictions(spark.read.parquet(f"{scored_folder}/batch_id={batch_id}"), log)
+        scored = score_records(models, records, f"{scored_folder}/batch_id={batch_id}")
+        append_predictions(scored, log)
 
     drain(table_stream(spark, root, "scoring_requests").writeStream.foreachBatch(handle),
           f"{base}/checkpoint")
