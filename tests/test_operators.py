@@ -168,3 +168,23 @@ def test_feature_plan_stays_in_the_jvm(spark, sf_small):
     plan = features_of(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "SortMergeJoin" not in plan and "CartesianProduct" not in plan
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_alignment_is_one_shuffle(spark):
+    long = spark.range(1000).select(F.lit("M").alias("m"), (F.col("id") % 100).alias("d"),
+                                    F.concat(F.lit("s"), (F.col("id") / 100).cast("int")).alias("s"),
+                                    F.col("id").cast("double").alias("v"))
+    plan = _plan(align_series(long, ["m"], "d", "s", "v", names=[f"s{i}" for i in range(10)]))
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+def test_current_rows_are_one_hash_aggregation(spark, sf_small):
+    from voltframe.operators.current import current_hourly
+    from voltframe.sources.tables import read_table
+
+    plan = _plan(current_hourly(read_table(spark, sf_small, "hourly_series")))
+    assert plan.count("Exchange") == 1 and "SortAggregate" not in plan and "Window" not in plan
