@@ -1,8 +1,12 @@
 """The partitioned store of current hourly rows, updated by upserts.
 
-Rows are stored partitioned by market, metric and calendar month of their
-day. An upsert rewrites only the partitions its rows fall in: a refresh of
-the last weeks rewrites those months, not the series' whole history. The
+Rows are stored partitioned by metric and calendar month of their day. An
+upsert rewrites only the partitions its rows fall in: a refresh of the last
+weeks rewrites those months, not the series' whole history. Markets are not a
+partition level (a refresh touches every market, and markets times metrics
+times months would make far too many folders); instead each write is
+clustered by metric, month and market, so a folder holds about one file per
+market. The
 merged partitions are first written to a staging folder and then replace the
 store's partitions (dynamic partition overwrite), so the store is never read
 and overwritten by the same plan and a rerun after a stop repeats the same
@@ -17,16 +21,22 @@ from pyspark.sql import functions as F
 
 from voltframe.schema import DATE, MARKET, METRIC
 
-PARTITIONS = [MARKET, METRIC, "month"]
+PARTITIONS = [METRIC, "month"]
 
 
 def _with_month(df: DataFrame) -> DataFrame:
     return df.withColumn("month", F.trunc(DATE, "month"))
 
 
+def _clustered(df: DataFrame) -> DataFrame:
+    """Rows of one market's metric-month brought to one task, so a partition folder gets
+    one file per market (a market's metric-month is bounded by its entities and 31 days)."""
+    return df.repartition(*PARTITIONS, MARKET)
+
+
 def write_store(rows: DataFrame, path: str) -> None:
     """Replace the whole store at ``path`` with ``rows``."""
-    _with_month(rows).write.mode("overwrite").partitionBy(*PARTITIONS).parquet(path)
+    _clustered(_with_month(rows)).write.mode("overwrite").partitionBy(*PARTITIONS).parquet(path)
 
 
 def read_store(spark: SparkSession, path: str, columns: list[str], empty_schema=None) -> DataFrame:
@@ -44,7 +54,7 @@ def upsert(spark: SparkSession, path: str, rows: DataFrame, merge, columns: list
     """Merge ``rows`` into the partitions of the store they touch.
 
     ``merge(target, rows)`` returns the merged rows of the touched partitions.
-    Returns the (market, metric, month) partitions that were rewritten.
+    Returns the (metric, month) partitions that were rewritten.
     """
     incoming = _with_month(rows)
     touched = incoming.select(*PARTITIONS).distinct()
@@ -54,6 +64,6 @@ def upsert(spark: SparkSession, path: str, rows: DataFrame, merge, columns: list
     except AnalysisException:
         target = spark.createDataFrame([], empty_schema).select(*columns)
     _with_month(merge(target, incoming.drop("month"))).write.mode("overwrite").parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*PARTITIONS).parquet(path))
+    (_clustered(spark.read.parquet(staging)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS).parquet(path))
     return touched

@@ -3,7 +3,7 @@
 * :func:`stream_ingest_api_calls` flattens every successful hourly API call
   into raw rows exactly once and quarantines the other calls.
 * :func:`stream_current_hourly` keeps the current version of every series-day
-  in a store partitioned by market, metric and month: each micro-batch is reduced to
+  in a store partitioned by metric and month: each micro-batch is reduced to
   its latest rows and merged, so arrival order does not matter.
 * :func:`stream_daily_totals` maintains per series and day the total of the
   current rows: after a batch is merged, only the days it touched are
