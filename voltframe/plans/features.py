@@ -21,6 +21,7 @@ calendar gap filling. A (market, Date) seen twice for one feature fails the job.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -201,6 +202,18 @@ def feature_table(spark: SparkSession, root: str) -> DataFrame:
     return read_feature_table(spark, path)
 
 
+def feature_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """The feature table of ``root`` written to a fresh folder of its own and read back.
+
+    Jobs that only consume the feature table use this copy, which cuts their
+    lineage without touching the stored table, so jobs running side by side
+    never overwrite each other's input.
+    """
+    path = shared_path(spark, root_tag(root), "snapshots", f"features-{uuid.uuid4().hex}")
+    write_feature_table(features_of(spark, root), path)
+    return read_feature_table(spark, path)
+
+
 def features_of(spark: SparkSession, root: str) -> DataFrame:
     """The feature table of ``root`` as a lazy plan, without storing it."""
     return build_features(read_table(spark, root, "hourly_series"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltframe.functions.stats import mse_expr, r2_expr, regression_aggregates
-from voltframe.plans.features import FEATURE_TABLE_SQL, feature_table
+from voltframe.plans.features import FEATURE_TABLE_SQL, feature_snapshot
 from voltframe.schema import DATE, MARKET, PREDICTION, TARGET
 from voltframe.sources.tables import read_table
 
@@ -28,7 +28,7 @@ def pair_predictions(log: DataFrame, features: DataFrame) -> DataFrame:
 
 def actual_vs_predicted(spark: SparkSession, root: str) -> DataFrame:
     """Every logged prediction paired with the actual price of its market and day."""
-    return pair_predictions(read_table(spark, root, "prediction_log"), feature_table(spark, root))
+    return pair_predictions(read_table(spark, root, "prediction_log"), feature_snapshot(spark, root))
 
 
 _PAIRS_SQL = f"""
@@ -149,7 +149,7 @@ def feature_drift(spark: SparkSession, root: str, recent_days: int = 30) -> Data
     in units of that spread (NULL when the earlier days do not vary)."""
     from voltframe.schema import FEATURES
 
-    ft = feature_table(spark, root)
+    ft = feature_snapshot(spark, root)
     pairs = ", ".join(f"'{f}', `{f}`" for f in FEATURES)
     long = ft.select(MARKET, DATE, F.expr(f"stack({len(FEATURES)}, {pairs}) as (feature, value)"))
     last = ft.groupBy(MARKET).agg(F.max(DATE).alias("_last"))

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltframe.plans.features import feature_table
+from voltframe.plans.features import feature_snapshot
 from voltframe.plans.requests import validate
-from voltframe.plans.sampling_jobs import draw_test_set, select_batch_from
+from voltframe.plans.sampling_jobs import select_batch_from, snapshot_test_set
 from voltframe.plans.training import best_models, score_to_table
 from voltframe.schema import DATE, FEATURES, MARKET, PREDICTION
 from voltframe.session import root_tag, shared_path
@@ -36,12 +36,12 @@ def prediction_log_path(spark: SparkSession, root: str) -> str:
 def score_batch(spark: SparkSession, root: str, batch: int = 1, market: str | None = None) -> DataFrame:
     """Score batch ``batch`` of the stored test set (of one market, or of each market) with the
     best run of its market and append the predictions to the prediction log."""
-    rows = select_batch_from(draw_test_set(spark, root), batch, market)
+    rows = select_batch_from(snapshot_test_set(spark, root), batch, market)
     schema = ("prediction_date timestamp_ntz, market_id string, "
               f"{PREDICTION} double, run_id string, request_id bigint")
     if rows.isEmpty():
         return spark.createDataFrame([], schema)
-    models = best_models(spark, root, feature_table(spark, root))
+    models = best_models(spark, root, feature_snapshot(spark, root))
     request_id = F.xxhash64(F.lit(f"batch:{batch}:{market or '*'}"))
     scored = score_to_table(
         models, rows, [MARKET, DATE, *FEATURES],
@@ -68,7 +68,7 @@ def score_requests_batch(spark: SparkSession, root: str) -> DataFrame:
     tag = root_tag(root)
     records = validate(read_table(spark, root, "scoring_requests"),
                        shared_path(spark, tag, "request_records"))
-    models = best_models(spark, root, feature_table(spark, root))
+    models = best_models(spark, root, feature_snapshot(spark, root))
     out = score_records(models, records, shared_path(spark, tag, "request_predictions"))
     append_predictions(out, prediction_log_path(spark, root))
     return out.select("request_id", "position", MARKET, "prediction_date", "run_id", PREDICTION)

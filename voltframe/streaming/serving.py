@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltframe.functions.stats import regression_aggregates
-from voltframe.plans.features import feature_table
+from voltframe.plans.features import feature_snapshot
 from voltframe.plans.monitoring import pair_predictions
 from voltframe.plans.requests import request_records, request_stats
 from voltframe.plans.scoring import append_predictions, prediction_log_path, score_records
@@ -58,7 +58,7 @@ def stream_score_requests(spark: SparkSession, root: str) -> DataFrame:
     """Drain ``scoring_requests`` as a stream: validate, score with the best runs, log."""
     base = shared_path(spark, root_tag(root), "streams", "score_requests")
     scored_folder, rejects_folder = f"{base}/scored", f"{base}/rejects"
-    models = best_models(spark, root, feature_table(spark, root))
+    models = best_models(spark, root, feature_snapshot(spark, root))
     log = prediction_log_path(spark, root) + "_stream"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -82,7 +82,7 @@ def stream_monitor(spark: SparkSession, root: str) -> DataFrame:
     from voltframe.plans.monitoring import report_from_aggregates
 
     base = shared_path(spark, root_tag(root), "streams", "monitor")
-    features = feature_table(spark, root)
+    features = feature_snapshot(spark, root)
     pairs = pair_predictions(table_stream(spark, root, "prediction_log"), features)
     agg = pairs.where(F.col("real_value").isNotNull()).groupBy(MARKET).agg(
         *regression_aggregates("real_value", "predicted_value"))
