@@ -376,11 +376,25 @@ def replay_fetch(requests: DataFrame, recorded: DataFrame) -> DataFrame:
                          F.col("_b._last.requested_at").alias("fetched_at"))
 
 
+def refresh_requests(catalog: DataFrame, calls: DataFrame) -> DataFrame:
+    """The requests a refresh sends: for every market and granularity, the refresh window
+    (the span of its dated calls of that granularity) for every catalog series of that
+    granularity, cut into chunks of 30 days (366 for annual series), one request per chunk."""
+    dated = calls.where(F.col("request_start").isNotNull())
+    windows = dated.groupBy(MARKET, F.col("endpoint").alias("granularity")).agg(
+        F.min("request_start").alias("first_day"), F.max("request_end").alias("last_day"))
+    series = catalog.select(METRIC, VARIANT, "granularity").distinct()
+    chunks = cut_chunks(windows.join(series, "granularity"))
+    return chunks.select(MARKET, F.col("granularity").alias("endpoint"), METRIC, VARIANT,
+                         F.col("chunk_start").alias("request_start"), F.col("chunk_end").alias("request_end"))
+
+
 def fetch_series_api(spark: SparkSession, root: str) -> DataFrame:
-    """Every recorded request of the refresh, answered from the recorded calls."""
+    """Every request of a refresh built from the catalog, answered from the recorded calls
+    (offline replay of :func:`voltframe.sources.api.fetch`); unrecorded requests show
+    no attempt."""
     calls = _calls(spark, root)
-    requests = calls.select(*REQUEST).distinct()
-    return replay_fetch(requests, calls)
+    return replay_fetch(refresh_requests(_catalog(spark, root), calls), calls)
 
 
 # The hourly records a streaming ingest of api_calls appends, restated in SQL.
