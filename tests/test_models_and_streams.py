@@ -69,3 +69,16 @@ def test_stream_scoring_equals_batch_scoring(spark, sf01):
         *keys, F.col("predicted_precio_bolsa_sistema_daily").alias("s"))
     assert batch.count() == stream.count() > 0
     assert batch.join(stream, keys).where(F.col("b") != F.col("s")).count() == 0
+
+
+def test_refresh_requests_cover_the_recorded_chunks(spark, sf01):
+    from voltframe.plans.extract import REQUEST, refresh_requests
+    from voltframe.sources.tables import read_table
+
+    calls = read_table(spark, sf01, "api_calls")
+    catalog = read_table(spark, sf01, "metric_catalog")
+    known = calls.where(F.col("endpoint").isin("hourly", "daily")).join(
+        catalog.select("metric_code", "variant").distinct(), ["metric_code", "variant"], "left_semi")
+    recorded = known.select(*REQUEST).distinct()
+    missing = recorded.join(refresh_requests(catalog, calls), REQUEST, "left_anti")
+    assert recorded.count() > 0 and missing.count() == 0
