@@ -40,7 +40,6 @@ from voltframe.schema import (
     LOADED_AT,
     MARKET,
     METRIC,
-    SERIES_KEY,
     SYSTEM_ENTITY,
     VARIANT,
     hour_columns,

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltframe.functions.hours import present, present_count, present_sum
+from voltframe.functions.hours import present, present_count
 from voltframe.operators.current import latest_values
 from voltframe.plans.sqlparts import KEY_SQL, current_sql, present_count_sql, present_sql
 from voltframe.schema import DATE, ENTITY, LOADED_AT, MARKET, METRIC, SERIES_KEY, SYSTEM_ENTITY, \

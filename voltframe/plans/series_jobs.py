@@ -24,7 +24,7 @@ from voltframe.plans.sqlparts import (
     present_sql,
     present_sum_sql,
 )
-from voltframe.schema import DATE, ENTITY, LOADED_AT, MARKET, METRIC, SERIES_KEY, SYSTEM_ENTITY, \
+from voltframe.schema import DATE, ENTITY, LOADED_AT, MARKET, METRIC, SYSTEM_ENTITY, \
     VARIANT, hour_columns
 from voltframe.sources.tables import read_table
 
