@@ -82,3 +82,17 @@ def test_refresh_requests_cover_the_recorded_chunks(spark, sf01):
     recorded = known.select(*REQUEST).distinct()
     missing = recorded.join(refresh_requests(catalog, calls), REQUEST, "left_anti")
     assert recorded.count() > 0 and missing.count() == 0
+
+
+def test_incremental_refresh_is_idempotent(spark, sf01):
+    from voltframe.plans import features
+    from voltframe.session import root_tag, shared_path
+    from voltframe.sources.tables import read_table
+
+    first = features.incremental_feature_refresh(spark, sf01)
+    assert_same_rows(first, sf01, features.FEATURE_TABLE_SQL)
+    hourly, daily = read_table(spark, sf01, "hourly_series"), read_table(spark, sf01, "daily_series")
+    store = shared_path(spark, root_tag(sf01), "feature_table_incremental")
+    again = features.refresh_features(spark, store, hourly, daily, features.default_cutoff(hourly),
+                                      shared_path(spark, root_tag(sf01), "feature_table_staging_again"))
+    assert_same_rows(again, sf01, features.FEATURE_TABLE_SQL)
