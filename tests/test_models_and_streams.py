@@ -69,6 +69,8 @@ def test_stream_scoring_equals_batch_scoring(spark, sf01):
         *keys, F.col("predicted_precio_bolsa_sistema_daily").alias("s"))
     assert batch.count() == stream.count() > 0
     assert batch.join(stream, keys).where(F.col("b") != F.col("s")).count() == 0
+    # A restart from the checkpoint finds nothing new and adds no duplicates.
+    assert stream_serving.stream_score_requests(spark, sf01).count() == stream.count()
 
 
 def test_refresh_requests_cover_the_recorded_chunks(spark, sf01):
