@@ -188,3 +188,17 @@ def test_current_rows_are_one_hash_aggregation(spark, sf_small):
 
     plan = _plan(current_hourly(read_table(spark, sf_small, "hourly_series")))
     assert plan.count("Exchange") == 1 and "SortAggregate" not in plan and "Window" not in plan
+
+
+def test_command_line_runs_a_job_by_name(spark, sf_small, tmp_path):
+    from voltframe.__main__ import main
+
+    out = str(tmp_path / "totals")
+    assert main(["hourly_totals", sf_small, "--out", out]) == 0
+    assert spark.read.parquet(out).count() == hourly_totals_count(spark, sf_small)
+
+
+def hourly_totals_count(spark, root):
+    from voltframe.plans.series_jobs import hourly_totals
+
+    return hourly_totals(spark, root).count()
