@@ -44,6 +44,7 @@ def find_job(name: str):
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the arguments, run the job and write or show its result."""
     parser = argparse.ArgumentParser(prog="voltframe")
     parser.add_argument("job")
     parser.add_argument("root", help="folder holding the tables as <name>.parquet")

@@ -27,10 +27,12 @@ def regression_aggregates(actual: str, predicted: str) -> list[Column]:
 
 
 def mse_expr() -> Column:
+    """Mean squared error from the aggregates."""
     return F.col("_sse") / F.col("_n")
 
 
 def r2_expr() -> Column:
+    """R-squared from the aggregates, with the edge cases of the module docstring."""
     n, sse, sst = F.col("_n"), F.col("_sse"), F.col("_sst")
     return (F.when(n < 2, F.lit(None).cast("double"))
             .when(sst == 0, F.when(sse == 0, F.lit(1.0)).otherwise(F.lit(0.0)))

@@ -34,6 +34,7 @@ def is_json(body: str | Column = "body") -> Column:
 
 
 def items_schema(endpoint: str) -> str:
+    """The ``from_json`` schema of a response body of ``endpoint``."""
     array, parent = ENTITY_ARRAYS[endpoint]
     record = "array<struct<Id: string, Values: map<string, string>>>"
     parent_field = f"`{parent}`: string, " if parent else ""

@@ -27,11 +27,13 @@ DAY_GROUP = [MARKET, METRIC, VARIANT, DATE]
 
 
 def daily_sum(hourly: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Per row: sum of the present slots (0 when none), with the ``keep`` columns."""
     keep = ROW_KEY if keep is None else keep
     return hourly.select(*keep, present_sum().alias("daily_sum"))
 
 
 def daily_mean(hourly: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Per row: count of present slots and their mean (NULL when none)."""
     keep = ROW_KEY if keep is None else keep
     n = present_count()
     return hourly.select(
@@ -42,11 +44,13 @@ def daily_mean(hourly: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
 
 def daily_fixed_mean(hourly: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Per row: present-slot sum divided by 24 whatever is missing."""
     keep = ROW_KEY if keep is None else keep
     return hourly.select(*keep, (present_sum() / F.lit(float(HOURS_PER_DAY))).alias("daily_fixed_mean"))
 
 
 def total_columns(slots: int = HOURS_PER_DAY) -> list[str]:
+    """Names of the per-slot total columns: ``total_h01`` .. ``total_h24``."""
     return [f"total_h{h:02d}" for h in range(1, slots + 1)]
 
 

@@ -52,6 +52,7 @@ HOURLY_REDUCERS = {"sum", "fixed_mean", "plant_total", "plant_mean"}
 
 @dataclass(frozen=True)
 class FeatureSpec:
+    """One output column: its name, source series, reducer and fill value for absent days."""
     name: str
     metric_code: str
     variant: int
@@ -189,6 +190,7 @@ def read_feature_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def feature_table_path(spark: SparkSession, root: str) -> str:
+    """Where the feature table of ``root`` is stored."""
     return shared_path(spark, root_tag(root), "feature_table")
 
 

@@ -30,6 +30,7 @@ def append_predictions(scored: DataFrame, log_path: str) -> None:
 
 
 def prediction_log_path(spark: SparkSession, root: str) -> str:
+    """Where the prediction log of ``root`` is stored."""
     return shared_path(spark, root_tag(root), "prediction_log")
 
 

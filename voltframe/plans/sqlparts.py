@@ -23,6 +23,7 @@ def present_sum_sql(prefix: str = "") -> str:
 
 
 def present_count_sql(prefix: str = "") -> str:
+    """Number of present hour slots of a row."""
     return " + ".join(f"(CASE WHEN {present_sql(prefix + c)} IS NULL THEN 0 ELSE 1 END)"
                       for c in hour_columns())
 
@@ -37,5 +38,6 @@ DECIMAL_RE_SQL = r"'[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?'"
 
 
 def parse_decimal_sql(col: str) -> str:
+    """The trimmed text as a DOUBLE when it is a decimal literal, else NULL."""
     return (f"(CASE WHEN regexp_full_match(trim({col}), {DECIMAL_RE_SQL}) "
             f"THEN CAST(trim({col}) AS DOUBLE) END)")

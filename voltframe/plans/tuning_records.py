@@ -27,6 +27,7 @@ def grid_rows(grid: dict = GRID) -> list[tuple]:
 
 
 def grid_frame(spark: SparkSession, grid: dict = GRID) -> DataFrame:
+    """The grid as a small DataFrame, one row per candidate."""
     schema = ("candidate_id int, n_estimators int, max_depth int, learning_rate double, "
               "subsample double, colsample_bytree double")
     return spark.createDataFrame(grid_rows(grid), schema)

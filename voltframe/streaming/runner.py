@@ -47,6 +47,7 @@ def read_batches(spark: SparkSession, folder: str, schema: StructType) -> DataFr
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet table at ``path``, or an empty frame with ``schema`` before it exists."""
     try:
         return spark.read.parquet(path)
     except AnalysisException:
