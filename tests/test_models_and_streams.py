@@ -98,3 +98,11 @@ def test_incremental_refresh_is_idempotent(spark, sf01):
     again = features.refresh_features(spark, store, hourly, daily, features.default_cutoff(hourly),
                                       shared_path(spark, root_tag(sf01), "feature_table_staging_again"))
     assert_same_rows(again, sf01, features.FEATURE_TABLE_SQL)
+
+
+def test_tuning_scores_every_candidate_on_five_folds(spark, sf01):
+    scores = training.tune_price_model(spark, sf01)
+    folds = {(r.market_id, r.candidate_id): r["count"] for r in scores.groupBy("market_id", "candidate_id").count().collect()}
+    assert folds and set(folds.values()) == {5}
+    assert {c for _, c in folds} == set(training.TUNING_SUBSET)
+    assert scores.where(F.col("neg_mse") > 0).count() == 0
