@@ -251,8 +251,10 @@ def read_records(captures: DataFrame) -> DataFrame:
                 yield from fetch(held, run)
         return _batches(records(), RECORD)
 
+    # The places are small but what they point to is not, so they are not merged into few tasks.
     places = captures.select("path", "offset", "length")
-    return places.repartitionByRange("path", "offset").sortWithinPartitions("path", "offset").mapInArrow(read, RECORD)
+    tasks = int(captures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return places.repartitionByRange(tasks, "path", "offset").sortWithinPartitions("path", "offset").mapInArrow(read, RECORD)
 
 
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:

@@ -35,8 +35,8 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
 BLOCK = 1 << 16
 MAGIC = 0x44494B4F54
-#: Encoded words that a task keeps (about 150 MB); the table starts anew when it is full.
-KEPT_WORDS = 800_000
+#: Encoded words that a task keeps (about 350 MB); the table starts anew when it is full.
+KEPT_WORDS = 1_600_000
 #: Ids that a reader unpacks at once.
 READ_IDS = 1 << 22
 
@@ -142,9 +142,28 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.library = tokenizers.Tokenizer.from_str(definition)
         self.words: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, "<u4").tobytes() for x in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+        vocabulary = self.library.get_vocab(with_added_tokens=True)
+        self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)  # a character of a token stands for a byte
+        for token, i in vocabulary.items():
+            self.sizes[i] = len(token)
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, "<u4") for x in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _add(self, new: list[str]) -> None:
+        """Encode new words. Those between a space and a letter or sign are encoded as one text,
+        which the tokenizer splits at the same places, and are told apart by their tokens' bytes."""
+        joined = [w for w in new if w[0] == " " and not w[-1].isspace()]
+        rest = [w for w in new if w[0] != " " or w[-1].isspace()]
+        self.words.update((w, ids.tobytes()) for w, ids in zip(rest, self._encode(rest)))
+        if joined:
+            ids = self._encode(["".join(joined)])[0]
+            ends = np.cumsum([len(w.encode("utf-8", "replace")) for w in joined])
+            ends = 4 * (np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 1)
+            data, start = ids.tobytes(), 0
+            for w, end in zip(joined, ends.tolist()):
+                self.words[w] = data[start:end]
+                start = end
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         split = [[t] if OTHER_SPACE.search(t) else WORDS.findall(t) for t in (t or "" for t in texts)]
@@ -152,7 +171,7 @@ class WordTokenizer:
             self.words.clear()
         words = self.words
         new = list({w for ws in split for w in ws if w not in words})
-        words.update(zip(new, self._encode(new)))
+        self._add(new)
         found = [np.frombuffer(b"".join([words[w] for w in ws]), "<u4") for ws in split]
         for w in new:
             if len(w) > 64:
