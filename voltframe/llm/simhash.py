@@ -157,4 +157,5 @@ def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     first = rows.groupBy("fingerprint").agg(F.min("place").alias("place"))
     chosen = (first.join(groups, "fingerprint").groupBy("group").agg(F.min("place").alias("place"))
               .select(F.col("place.file").alias(file), F.col("place.row").alias(row)))
-    return tagged.join(stored(chosen, "chosen"), [file, row], "left_semi").select(*map(column, docs.columns))
+    # The chosen places compress to little on disk, but there is one for each group: never broadcast them.
+    return tagged.join(chosen.hint("merge"), [file, row], "left_semi").select(*map(column, docs.columns))
