@@ -12,16 +12,10 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from data_folder import data_dir
 from voltframe.session import DEFAULT_CONF
 
 
-def data_dir() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="voltframe-test-")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from data_folder import data_dir
 from sqlcheck import assert_same_rows
 from voltframe.plans import series_jobs, training
 from voltframe.plans.monitoring import MONITOR_REPORT_SQL

@@ -41,7 +41,7 @@ def align_series(long_rows: DataFrame, keys: list[str], date_col: str, series_co
     """One row per (keys, date) with a column per series, NULL where it has no row."""
     names = names if names is not None else series_names(long_rows, series_col)
     s = F.col(series_col)
-    aggs = [F.max(F.when(s == n, F.col(value_col))).alias(n) for n in names]
+    aggs = [F.max(F.when(s == n, F.col(value_col))).alias(f"__v{i}") for i, n in enumerate(names)]
     counts = [F.count_if(s == n).alias(f"__n{i}") for i, n in enumerate(names)]
     wide = long_rows.groupBy(*keys, date_col).agg(*aggs, *counts)
     if counts:
@@ -55,4 +55,4 @@ def align_series(long_rows: DataFrame, keys: list[str], date_col: str, series_co
             F.lit("a series holds a date twice: "),
             F.concat_ws(" ", *[F.col(k).cast("string") for k in keys], F.col(date_col).cast("string")))))
         .otherwise(F.lit(True)))
-    return checked.select(*keys, date_col, *[F.col(n).cast("double").alias(n) for n in names])
+    return checked.select(*keys, date_col, *[F.col(f"__v{i}").cast("double").alias(n) for i, n in enumerate(names)])

@@ -28,9 +28,14 @@ ENTITY_ARRAYS = {
 
 
 def is_json(body: str | Column = "body") -> Column:
-    """True when the text parses as a JSON document."""
+    """True when the whole text is one JSON document.
+
+    Wrapped in brackets it must parse as an array of one element: single quotes, trailing text and
+    a second document are rejected, repeated keys are not.
+    """
     c = F.col(body) if isinstance(body, str) else body
-    return F.get_json_object(c, "$").isNotNull()
+    wrapped = F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+    return F.coalesce(F.size(wrapped) == 1, F.lit(False))
 
 
 def items_schema(endpoint: str) -> str:

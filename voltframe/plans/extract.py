@@ -357,23 +357,10 @@ def upsert_store(spark: SparkSession, store_path: str, source: DataFrame, stagin
 def refresh_hourly_merge(spark: SparkSession, root: str) -> DataFrame:
     """Build the hourly store from the current rows, then upsert the refresh's responses."""
     path = shared_path(spark, root_tag(root), "hourly_store")
+    staging = shared_path(spark, root_tag(root), "hourly_store_staging")
+    store.mark_applied(spark, staging)
     store.write_store(latest_rows(read_table(spark, root, "hourly_series")), path)
-    source = refresh_rows(_calls(spark, root), _catalog(spark, root))
-    return upsert_store(spark, path, source, shared_path(spark, root_tag(root), "hourly_store_staging"))
-
-
-def replay_fetch(requests: DataFrame, recorded: DataFrame) -> DataFrame:
-    """Offline form of :func:`voltframe.sources.api.fetch`: answer each request with its
-    recorded calls; the final status and body are those of the latest call."""
-    last = recorded.groupBy(*REQUEST).agg(
-        F.count(F.lit(1)).alias("attempts"),
-        F.max_by(F.struct("http_status", "body", "requested_at"), "requested_at").alias("_last"))
-    joined = _null_safe_join(requests, last, REQUEST, "left")
-    return joined.select(*[F.col(f"_a.{c}").alias(c) for c in requests.columns],
-                         F.coalesce(F.col("_b.attempts"), F.lit(0)).alias("attempts"),
-                         F.col("_b._last.http_status").alias("http_status"),
-                         F.col("_b._last.body").alias("body"),
-                         F.col("_b._last.requested_at").alias("fetched_at"))
+    return upsert_store(spark, path, refresh_rows(_calls(spark, root), _catalog(spark, root)), staging)
 
 
 def refresh_requests(catalog: DataFrame, calls: DataFrame) -> DataFrame:
@@ -389,14 +376,6 @@ def refresh_requests(catalog: DataFrame, calls: DataFrame) -> DataFrame:
                          F.col("chunk_start").alias("request_start"), F.col("chunk_end").alias("request_end"))
 
 
-def fetch_series_api(spark: SparkSession, root: str) -> DataFrame:
-    """Every request of a refresh built from the catalog, answered from the recorded calls
-    (offline replay of :func:`voltframe.sources.api.fetch`); unrecorded requests show
-    no attempt."""
-    calls = _calls(spark, root)
-    return replay_fetch(refresh_requests(_catalog(spark, root), calls), calls)
-
-
 # The hourly records a streaming ingest of api_calls appends, restated in SQL.
 STREAM_INGEST_API_CALLS_SQL = _records_sql(
     "hourly", "HourlyEntities", "call_id, ordinal, market_id, metric_code, variant", "Date",

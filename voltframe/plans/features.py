@@ -45,6 +45,7 @@ from voltframe.schema import (
     hour_columns,
 )
 from voltframe.session import root_tag, shared_path
+from voltframe.sources.store import finish_replacement, mark_applied, replace_partitions
 from voltframe.sources.tables import read_table
 
 HOURLY_REDUCERS = {"sum", "fixed_mean", "plant_total", "plant_mean"}
@@ -186,7 +187,8 @@ def write_feature_table(features: DataFrame, path: str) -> None:
 
 def read_feature_table(spark: SparkSession, path: str) -> DataFrame:
     """The stored feature table with columns in feature-table order."""
-    return spark.read.parquet(path).select(MARKET, DATE, *FEATURE_TABLE_VALUES)
+    schema = f"{MARKET} string, {DATE} date, " + ", ".join(f"{c} double" for c in FEATURE_TABLE_VALUES)
+    return spark.read.schema(schema).parquet(path).select(MARKET, DATE, *FEATURE_TABLE_VALUES)
 
 
 def feature_table_path(spark: SparkSession, root: str) -> str:
@@ -286,9 +288,10 @@ def refresh_features(spark: SparkSession, store_path: str, hourly: DataFrame, da
     Only days with a source row loaded at or after the cutoff are rebuilt, from
     all their source rows; unaffected rows of the stored table stay. The merged
     market partitions are written to ``staging_path`` first and then replace
-    the store's partitions, so the store is never read and overwritten by the
-    same plan and a rerun repeats both idempotent steps.
+    the store's partitions. A replacement that an earlier run left unfinished
+    is finished first.
     """
+    finish_replacement(spark, store_path, staging_path, [MARKET])
     days = affected_days(hourly, daily, cutoff)
     fresh = build_features(hourly.join(days, [MARKET, DATE], "left_semi"),
                            daily.join(days, [MARKET, DATE], "left_semi"), specs)
@@ -296,9 +299,7 @@ def refresh_features(spark: SparkSession, store_path: str, hourly: DataFrame, da
     markets = days.select(MARKET).distinct()
     kept = stored.join(markets, [MARKET], "left_semi").join(days, [MARKET, DATE], "left_anti")
     merged = kept.unionByName(fresh.select(*stored.columns))
-    merged.write.mode("overwrite").parquet(staging_path)
-    (spark.read.parquet(staging_path).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(MARKET).parquet(store_path))
+    replace_partitions(merged, store_path, staging_path, [MARKET])
     return read_feature_table(spark, store_path)
 
 
@@ -315,6 +316,7 @@ def incremental_feature_refresh(spark: SparkSession, root: str) -> DataFrame:
     cutoff = default_cutoff(hourly)
     early = F.col(LOADED_AT) < F.lit(cutoff)
     store = shared_path(spark, root_tag(root), "feature_table_incremental")
+    staging = shared_path(spark, root_tag(root), "feature_table_staging")
+    mark_applied(spark, staging)
     write_feature_table(build_features(hourly.where(early), daily.where(early)), store)
-    return refresh_features(spark, store, hourly, daily, cutoff,
-                            shared_path(spark, root_tag(root), "feature_table_staging"))
+    return refresh_features(spark, store, hourly, daily, cutoff, staging)

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltframe.functions.numbers import DECIMAL_PATTERN
+from voltframe.operators.flatten import is_json
 from voltframe.plans.sqlparts import DECIMAL_RE_SQL
 from voltframe.schema import FEATURES, MARKET
 from voltframe.sources.tables import read_table
@@ -50,11 +51,29 @@ def map_reason(m):
     return reason
 
 
+def is_json_array(body: str):
+    """Whether the whole text is one JSON array."""
+    return is_json(body) & F.coalesce(F.json_array_length(body).isNotNull(), F.lit(False))
+
+
+def elements(body: str):
+    """The array's elements as JSON text, null for those that are no object.
+
+    A plain parse would unwrap an element that is text, and text can hold an object. So the kind
+    of each element comes from a parse that keeps it. That parse takes no repeated keys; in a body
+    with any, the elements are taken as they are.
+    """
+    texts = F.from_json(body, "array<string>")
+    kinds = F.transform(F.from_json(body, "array<variant>"), F.schema_of_variant)
+    objects = F.zip_with(texts, kinds, lambda text, kind: F.when(kind.startswith("OBJECT"), text))
+    return F.coalesce(objects, texts)
+
+
 def request_stats(requests: DataFrame, keep: list[str]) -> DataFrame:
     """Per request, without exploding: ``bad_body`` (1 if not a JSON array), ``records``
     (array elements) and ``invalid`` (elements failing a record check)."""
-    elems = F.coalesce(F.from_json("body", "array<string>"), F.array().cast("array<string>"))
-    is_array = F.json_array_length("body").isNotNull()
+    is_array = is_json_array("body")
+    elems = F.when(is_array, elements("body")).otherwise(F.array().cast("array<string>"))
     invalid = F.aggregate(
         F.transform(elems, lambda e: map_reason(F.from_json(e, RECORD_SCHEMA)).isNotNull().cast("long")),
         F.lit(0).cast("long"), lambda a, b: a + b)
@@ -66,9 +85,9 @@ def request_stats(requests: DataFrame, keep: list[str]) -> DataFrame:
 def request_records(requests: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per record: ``position``, ``valid``, ``reason``, ``Date`` and the typed features."""
     keep = keep or ["request_id", MARKET]
-    is_array = F.json_array_length("body").isNotNull()
+    is_array = is_json_array("body")
     elems = requests.select(*keep, is_array.alias("_ok"),
-                            F.posexplode_outer(F.from_json("body", "array<string>")).alias("position", "_e"))
+                            F.posexplode_outer(F.when(is_array, elements("body"))).alias("position", "_e"))
     # A body that is a JSON array with no element gives no record.
     elems = elems.where(~F.col("_ok") | F.col("position").isNotNull())
     m = F.from_json(F.col("_e"), RECORD_SCHEMA)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from voltframe.plans.features import feature_snapshot
 from voltframe.plans.requests import validate
 from voltframe.plans.sampling_jobs import select_batch_from, snapshot_test_set
-from voltframe.plans.training import best_models, score_to_table
+from voltframe.plans.training import best_models, require_runs, score_to_table
 from voltframe.schema import DATE, FEATURES, MARKET, PREDICTION
 from voltframe.session import root_tag, shared_path
 from voltframe.sources.tables import read_table
@@ -43,6 +43,7 @@ def score_batch(spark: SparkSession, root: str, batch: int = 1, market: str | No
     if rows.isEmpty():
         return spark.createDataFrame([], schema)
     models = best_models(spark, root, feature_snapshot(spark, root))
+    require_runs(models, rows)
     request_id = F.xxhash64(F.lit(f"batch:{batch}:{market or '*'}"))
     scored = score_to_table(
         models, rows, [MARKET, DATE, *FEATURES],

@@ -59,19 +59,15 @@ USING (candidate_id, n_estimators, max_depth, learning_rate, subsample, colsampl
 """
 
 
-# Fold scores are averaged as exact decimals, so candidates with the same scores
-# get bit-identical means (and share a rank) whatever the summation order.
-EXACT = "decimal(38,12)"
-
-
 def candidate_means(scores: DataFrame) -> DataFrame:
     """Per run and candidate: distinct folds, mean and population std of the fold scores, rank."""
     once = scores.groupBy("run_id", "candidate_id", "fold").agg(F.max("neg_mse").alias("neg_mse"))
     any_nan = F.max(F.isnan("neg_mse").cast("int")) > 0
-    exact = F.when(~F.isnan("neg_mse"), F.col("neg_mse")).cast(EXACT)
+    # Summed in sorted order, so candidates with the same scores get identical means and share a rank.
+    total = F.aggregate(F.array_sort(F.collect_list("neg_mse")), F.lit(0.0), lambda a, b: a + b)
     per = once.groupBy("run_id", "candidate_id").agg(
         F.count(F.lit(1)).cast("int").alias("folds"),
-        F.when(any_nan, F.lit(float("nan"))).otherwise(F.avg(exact).cast("double")).alias("mean_neg_mse"),
+        F.when(any_nan, F.lit(float("nan"))).otherwise(F.try_divide(total, F.count("neg_mse"))).alias("mean_neg_mse"),
         F.when(any_nan, F.lit(float("nan"))).otherwise(F.stddev_pop("neg_mse")).alias("std_neg_mse"))
     nan = F.isnan("mean_neg_mse")
     w = Window.partitionBy("run_id", nan).orderBy(F.col("mean_neg_mse").desc())
@@ -86,7 +82,7 @@ def cv_scores(spark: SparkSession, root: str) -> DataFrame:
 _MEANS_SQL = """
 WITH once AS (SELECT run_id, candidate_id, fold, max(neg_mse) AS neg_mse FROM fold_scores GROUP BY ALL),
 m AS (SELECT run_id, candidate_id, CAST(count(*) AS INTEGER) AS folds,
-             CASE WHEN bool_or(isnan(neg_mse)) THEN 'NaN'::DOUBLE ELSE CAST(avg(CASE WHEN NOT isnan(neg_mse) THEN CAST(neg_mse AS DECIMAL(38,12)) END) AS DOUBLE) END AS mean_neg_mse,
+             CASE WHEN bool_or(isnan(neg_mse)) THEN 'NaN'::DOUBLE ELSE list_reduce(list_prepend(0.0::DOUBLE, list_sort(list(neg_mse) FILTER (neg_mse IS NOT NULL))), lambda a, b: a + b) / count(neg_mse) END AS mean_neg_mse,
              CASE WHEN bool_or(isnan(neg_mse)) THEN 'NaN'::DOUBLE ELSE stddev_pop(neg_mse) END AS std_neg_mse
       FROM once GROUP BY ALL)
 """

@@ -9,20 +9,26 @@ failure overwrites its own earlier output instead of adding to it.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from voltframe.sources.tables import read_table
+from voltframe.sources.store import is_folder, path_exists
+from voltframe.sources.tables import read_table, table_path
 
 
 def table_stream(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
-    """The stored table ``name`` under ``root`` read as a file stream (schema from the table)."""
-    schema = read_table(spark, root, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """The stored table ``name`` under ``root`` read as a file stream (schema from the table).
+
+    A table that is a folder of part files is streamed by its own path, so part files added later
+    are new input. A table that is a single file is picked from its parent folder by name.
+    """
+    path = table_path(root, name)
+    reader = spark.readStream.schema(read_table(spark, root, name).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(root)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
 def drain(writer, checkpoint: str) -> None:
@@ -40,15 +46,11 @@ def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """All stored micro-batch outputs of ``folder`` (empty with ``schema`` before the first)."""
-    try:
-        return spark.read.parquet(folder).drop("batch_id")
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    return read_or_empty(spark, folder, schema)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The Parquet table at ``path``, or an empty frame with ``schema`` before it exists."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    if path_exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)

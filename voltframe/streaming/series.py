@@ -78,7 +78,7 @@ def stream_current_hourly(spark: SparkSession, root: str) -> DataFrame:
     schema = read_table_schema(spark, root)
     rows = table_stream(spark, root, "hourly_series")
     drain(rows.writeStream.foreachBatch(
-        lambda df, b: merge_batch(spark, df, path, f"{staging}/batch_id={b}", schema)),
+        lambda df, b: merge_batch(spark, df, path, staging, schema)),
         f"{base}/checkpoint")
     cur = store.read_store(spark, path, CURRENT_COLUMNS, schema)
     return cur.select(MARKET, METRIC, VARIANT, ENTITY, DATE, LOADED_AT, *hour_columns())
@@ -91,6 +91,7 @@ TOTALS_SCHEMA = ("market_id string, variant int, Date date, entities bigint, tot
 def totals_batch(spark: SparkSession, rows: DataFrame, path: str, totals: str, staging: str,
                  schema) -> None:
     """Merge a batch into the current rows, then recompute and upsert the days it touched."""
+    store.finish_replacement(spark, totals, f"{staging}/totals", [MARKET, METRIC])
     days = merge_batch(spark, rows, path, f"{staging}/rows", schema)
     current = store.read_store(spark, path, CURRENT_COLUMNS).join(
         days, [MARKET, METRIC, VARIANT, DATE], "left_semi")
@@ -101,9 +102,7 @@ def totals_batch(spark: SparkSession, rows: DataFrame, path: str, totals: str, s
     kept = existing.join(touched, [MARKET, METRIC], "left_semi") \
         .join(days, [MARKET, METRIC, VARIANT, DATE], "left_anti")
     cols = [MARKET, VARIANT, DATE, "entities", "total", METRIC]
-    kept.select(*cols).unionByName(fresh.select(*cols)).write.mode("overwrite").parquet(f"{staging}/totals")
-    (spark.read.parquet(f"{staging}/totals").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(MARKET, METRIC).parquet(totals))
+    store.replace_partitions(kept.select(*cols).unionByName(fresh.select(*cols)), totals, f"{staging}/totals", [MARKET, METRIC])
 
 
 def stream_daily_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -113,7 +112,7 @@ def stream_daily_totals(spark: SparkSession, root: str) -> DataFrame:
     schema = read_table_schema(spark, root)
     rows = table_stream(spark, root, "hourly_series")
     drain(rows.writeStream.foreachBatch(
-        lambda df, b: totals_batch(spark, df, path, totals, f"{staging}/batch_id={b}", schema)),
+        lambda df, b: totals_batch(spark, df, path, totals, staging, schema)),
         f"{base}/checkpoint")
     out = read_or_empty(spark, totals, spark.createDataFrame([], TOTALS_SCHEMA).schema)
     return out.select(MARKET, METRIC, VARIANT, DATE, "entities", "total")
