@@ -93,17 +93,25 @@ def whole_groups(batches: Iterable[pa.RecordBatch], keys: list[str], rows: int)
         yield pa.Table.from_batches(held)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
     """``df`` written once below the shared folder and read back.
 
     This cuts the lineage with files that survive a lost executor, and gives later joins the
-    true size of the table.
+    true size of the table. ``options`` are those of the Parquet writer.
     """
     path = shared_path(df.sparkSession, "llm", f"{name}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
+    df.write.parquet(path, **options)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def bucketed(df: DataFrame, name: str, key: str) -> DataFrame:
+    """Like :func:`stored`, but in buckets by ``key``, so that joins on it do not shuffle these rows."""
+    spark, table = df.sparkSession, f"{name}_{uuid.uuid4().hex}"
+    count = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.bucketBy(count, key).option("path", shared_path(spark, "llm", table)).saveAsTable(table)
+    return spark.table(table)
+
+
 def shared_folder(spark: SparkSession, name: str) -> str:
     """A new folder name below the shared folder for files that tasks write themselves."""
     return shared_path(spark, "llm", f"{name}-{uuid.uuid4().hex}")

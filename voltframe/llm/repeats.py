@@ -3,8 +3,9 @@
 Every byte goes that lies in a string of ``length`` bytes which also starts in a document with a
 smaller id. Equal strings have to meet in one task, without sending each of them on its own:
 
-1. Texts are packed into blocks. The *key* of a window of ``length`` bytes is the smallest hash of
-   the grams in it, so neighbouring windows mostly share it, and equal windows always do.
+1. Texts are packed into blocks, and whole copies of an earlier text are found by their digests.
+   The *key* of a window of ``length`` bytes is the smallest hash of the grams in it, so
+   neighbouring windows mostly share it, and equal windows always do.
 2. Each block asks which of its keys other blocks have too. Keys of one document only end here.
 3. For the others, each run of windows with one key goes, as a short text, to the task of that key.
    There the texts are suffix-sorted, and intervals of their Burrows-Wheeler transform are extended
@@ -15,6 +16,7 @@ smaller id. Equal strings have to meet in one task, without sending each of them
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,14 +25,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltframe.llm.frames import stored, whole_groups
+from voltframe.llm.frames import bucketed, stored, whole_groups
 from voltframe.sources.tables import read_table
 
 LENGTH = 50
 #: Bytes of text in a block; a longer text is a block of its own.
 BLOCK_BYTES = 4 << 20
 #: Texts of one key that a task compares; the windows of more frequent keys are grouped one by one.
-CROWDED = 2_000
+CROWDED = 20_000
 #: Stands for a null id: such a document comes after all others.
 NO_ID = (1 << 63) - 1
 BASE, MIX = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
@@ -46,7 +48,8 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays([
             pa.array([part << 32 | count], pa.int64()), pa.array([ids], pa.list_(pa.int64())),
             pa.array([[len(t) for t in texts]], pa.list_(pa.int64())),
-            pa.array([pa.compress(b"".join(texts), "zstd", asbytes=True)], pa.binary())], names=["block", "ids", "sizes", "data"])
+            pa.array([[hashlib.sha1(t).digest() for t in texts]], pa.list_(pa.binary())),
+            pa.array([pa.Codec("zstd", 6).compress(b"".join(texts), asbytes=True)], pa.binary())], names=["block", "ids", "sizes", "digests", "data"])
 
     for batch in batches:
         for doc_id, text in zip(batch["id"].to_pylist(), batch["text"]):
@@ -91,10 +94,11 @@ def _window_keys(data: np.ndarray, length: int) -> np.ndarray:
 
 
 class Block:
-    """The documents of a block and their runs of windows with one key."""
+    """The documents of a block and their runs of windows with one key. Copies have no runs."""
 
-    def __init__(self, ids: list[int], sizes: list[int], data: bytes, length: int):
-        self.length = length
+    def __init__(self, ids: list[int], sizes: list[int], copies: list[int], data: bytes, length: int):
+        self.length, self.copied = length, np.zeros(len(ids), bool)
+        self.copied[copies] = True
         self.ids, self.sizes = np.array(ids, np.int64), np.array(sizes, np.int64)
         self.bytes = pa.decompress(data, int(self.sizes.sum()), "zstd", asbytes=True)
         self.data, self.ends = np.frombuffer(self.bytes, np.uint8), np.cumsum(self.sizes)
@@ -105,7 +109,7 @@ class Block:
             new[edge[edge < len(keys)]] = True
         edges = np.flatnonzero(new)
         doc = np.searchsorted(self.ends, edges[:-1], "right")
-        whole = edges[:-1] + length <= self.ends[doc]
+        whole = (edges[:-1] + length <= self.ends[doc]) & ~self.copied[doc]
         self.start, self.stop = edges[:-1][whole], edges[1:][whole]
         self.doc = self.ids[doc[whole]]
         run_keys = keys[self.start] * np.uint64(BASE)
@@ -145,23 +149,27 @@ def _each_block(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tupl
     for batch in batches:
         for k in range(batch.num_rows):
             row = batch.slice(k, 1).to_pylist()[0]
-            yield row, Block(row["ids"], row["sizes"], row["data"], length)
+            yield row, Block(row["ids"], row["sizes"], row["copies"] or [], row["data"], length)
 
 
 def _ask(length: int, bits: int):
-    """The distinct keys of each block, by bucket."""
+    """The distinct keys of each block, by bucket.
+
+    The bucket has the first ``bits`` bits and the next 32 are sent. Keys that differ only after
+    them seem shared, which costs a comparison but changes no result.
+    """
     def run(batches):
         for row, block in _each_block(batches, length):
             buckets, starts = block.by_bucket(bits)
             if len(buckets):
-                keys = [part.tobytes() for part in np.split(block.keys, starts[1:])]
+                keys = [part.tobytes() for part in np.split((block.keys << np.uint64(bits) >> np.uint64(32)).astype(np.uint32), starts[1:])]
                 yield pa.RecordBatch.from_pydict({"bucket": buckets, "block": [row["block"]] * len(keys), "keys": keys})
     return run
 
 
 def _answer(asked: pa.Table) -> pa.Table:
     """For the keys of one bucket, a bit for each that says if another block has it."""
-    keys = [np.frombuffer(k, np.uint64) for k in asked["keys"].to_pylist()]
+    keys = [np.frombuffer(k, np.uint32) for k in asked["keys"].to_pylist()]
     joined = np.concatenate(keys)
     order = np.argsort(joined)
     same = joined[order[1:]] == joined[order[:-1]]
@@ -306,7 +314,7 @@ def _cut(length: int, bits: int):
                 base = block.start[run_[late]]
                 np.add.at(change, base + start[k[late]], 1)
                 np.add.at(change, base + end[k[late]] + length - 1, -1)
-            removed = np.cumsum(change)[:-1] > 0
+            removed = (np.cumsum(change)[:-1] > 0) | np.repeat(block.copied & (block.sizes >= length), block.sizes)
             spans, kept = [], []
             for at, size in zip((block.ends - block.sizes).tolist(), block.sizes.tolist()):
                 gone = removed[at:at + size]
@@ -327,8 +335,13 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     not remove each other's text.
     """
     ids = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("id")
-    blocks = stored(docs.select(ids, "text").mapInArrow(
-        _blocks, "block bigint, ids array<bigint>, sizes array<bigint>, data binary"), "text-blocks")
+    blocks = bucketed(docs.select(ids, "text").mapInArrow(
+        _blocks, "block bigint, ids array<bigint>, sizes array<bigint>, digests array<binary>, data binary"), "text_blocks", "block")
+    texts = blocks.select("block", F.posexplode(F.arrays_zip("ids", "digests")).alias("place", "text")).select(
+        "block", "place", F.col("text.ids").alias("id"), F.col("text.digests").alias("digest"))
+    first = texts.groupBy("digest").agg(F.min("id").alias("first"))
+    copies = stored(texts.join(first, "digest").where("first < id").groupBy("block").agg(F.collect_list("place").alias("copies")), "copies")
+    blocks = blocks.drop("digests").join(copies, "block", "left")
     # About two million keys a bucket, whatever the size of the table.
     bits = max(8, (blocks.count() // 8).bit_length())
     answers = stored(blocks.mapInArrow(_ask(length, bits), "bucket bigint, block bigint, keys binary")
@@ -336,7 +349,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                      .groupBy("block").agg(F.collect_list(F.struct("bucket", "shared")).alias("answers")), "shared-keys")
     answered = blocks.join(answers, "block", "left")
     pieces = stored(answered.mapInArrow(
-        _pieces(length, bits), "key bigint, block bigint, piece bigint, text binary, doc bigint, last bigint"), "pieces")
+        _pieces(length, bits), "key bigint, block bigint, piece bigint, text binary, doc bigint, last bigint"), "pieces", compression="zstd")
 
     crowded = stored(pieces.groupBy("key").count().where(F.col("count") > CROWDED).select("key"), "crowded-keys")
     found = (pieces.join(crowded, "key", "left_anti").repartition("key").sortWithinPartitions("key")
