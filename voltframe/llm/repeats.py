@@ -275,8 +275,15 @@ def _compare(length: int):
             texts, which = coded.dictionary.to_pylist(), coded.indices.to_numpy()
             docs = np.full(len(texts), NO_ID)
             np.minimum.at(docs, which, part["doc"].to_numpy())
-            owner = first_owners(texts, docs, length)
             sizes = np.array([len(t) + 1 for t in texts])
+            owner = np.repeat(docs, sizes)
+            # A text that is alone under its key has no string in common with another one.
+            keys = np.empty(len(texts), np.int64)
+            keys[which] = part["key"].to_numpy()
+            _, same, count = np.unique(keys, return_inverse=True, return_counts=True)
+            mixed = count[same] > 1
+            if mixed.any():
+                owner[np.repeat(mixed, sizes)] = first_owners([t for t, m in zip(texts, mixed) if m], docs[mixed], length)
             begin = np.cumsum(sizes) - sizes
             new = np.r_[True, owner[1:] != owner[:-1]]
             new[begin] = new[begin + sizes - length] = True  # the last suffixes of a text are no whole windows
