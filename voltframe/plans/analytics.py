@@ -274,3 +274,57 @@ SELECT g.market_id, g.entity_code, g."Date", g.generation, p.capacity_mw,
        CASE WHEN p.capacity_mw > 0 THEN g.generation / (p.capacity_mw * 24000.0) END AS capacity_factor
 FROM g LEFT JOIN p ON g.market_id = p.market_id AND g.entity_code = p.code
 """
+
+
+def availability_outages(hourly: DataFrame, entities: DataFrame, share: float = 0.5) -> DataFrame:
+    """Days on which a plant's availability fell below ``share`` of its listed capacity.
+
+    Per market, plant and day: the hours below it, the energy missing from full capacity in those
+    hours, and the highest spot price in them. Plants without a positive listed capacity give no rows.
+    """
+    slots = {c: present(c) for c in hour_columns()}
+    available = latest_values(hourly.where((F.col(METRIC) == "AvailReal") & (F.col(VARIANT) == 0)), slots)
+    prices = latest_values(hourly.where((F.col(METRIC) == "SpotPx") & (F.col(VARIANT) == 0)
+                                        & (F.col(ENTITY) == SYSTEM_ENTITY)), slots)
+    plants = latest_rows(entities.where(F.col("list_name") == "plants")
+                         .select(MARKET, F.col("code").alias(ENTITY), "capacity_mw", "listed_on"),
+                         key=[MARKET, ENTITY], order_col="listed_on")
+    capacity = present("capacity_mw") * 1000.0
+    listed = plants.select(MARKET, ENTITY, capacity.alias("capacity_kw")).where(F.col("capacity_kw") > 0)
+    low = {c: F.col(c) < F.lit(share) * F.col("capacity_kw") for c in hour_columns()}
+    hours = sum((F.coalesce(cond.cast("int"), F.lit(0)) for cond in low.values()), F.lit(0))
+    missing = sum((F.when(cond, F.col("capacity_kw") - F.col(c)).otherwise(0.0) for c, cond in low.items()), F.lit(0.0))
+    outages = available.join(listed, [MARKET, ENTITY]).select(
+        MARKET, ENTITY, DATE, "capacity_kw", hours.alias("outage_hours"), missing.alias("unavailable_kwh"),
+        *[F.coalesce(cond, F.lit(False)).alias(f"_low_{c}") for c, cond in low.items()]).where(F.col("outage_hours") > 0)
+    price = F.greatest(*[F.when(F.col(f"_low_{c}"), F.col(c)) for c in hour_columns()])
+    return outages.join(prices.select(MARKET, DATE, *hour_columns()), [MARKET, DATE], "left").select(
+        MARKET, ENTITY, DATE, "capacity_kw", "outage_hours", "unavailable_kwh", price.alias("max_spot_price"))
+
+
+def plant_availability_outages(spark: SparkSession, root: str) -> DataFrame:
+    """Plant outages of the stored series, with the spot price at the time."""
+    return availability_outages(_hourly(spark, root), read_table(spark, root, "entity_list"))
+
+
+def _outages_sql() -> str:
+    available = current_sql("hourly_series", "metric_code = 'AvailReal' AND variant = 0")
+    price = current_sql("hourly_series", "metric_code = 'SpotPx' AND variant = 0 AND entity_code = 'SYS'")
+    long = " UNION ALL ".join(
+        f'SELECT market_id, entity_code, "Date", {h} AS slot, {present_sql(c)} AS v FROM {{0}}'
+        for h, c in enumerate(hour_columns(), 1))
+    return f"""
+WITH a AS ({available}), s AS ({price}), al AS ({long.format('a')}), sl AS ({long.format('s')}),
+p AS (SELECT market_id, code, capacity_mw * 1000 AS capacity_kw FROM entity_list WHERE list_name = 'plants'
+      QUALIFY row_number() OVER (PARTITION BY market_id, code ORDER BY listed_on DESC) = 1)
+SELECT al.market_id, al.entity_code, al."Date", p.capacity_kw, CAST(count(*) AS INTEGER) AS outage_hours,
+       sum(p.capacity_kw - al.v) AS unavailable_kwh, max(sl.v) AS max_spot_price
+FROM al JOIN p ON al.market_id = p.market_id AND al.entity_code = p.code
+LEFT JOIN sl ON sl.market_id = al.market_id AND sl."Date" = al."Date" AND sl.slot = al.slot
+WHERE p.capacity_kw > 0 AND NOT isnan(p.capacity_kw) AND al.v < 0.5 * p.capacity_kw
+GROUP BY ALL
+"""
+
+
+# Plant outages restated in SQL, hour by hour.
+PLANT_AVAILABILITY_OUTAGES_SQL = _outages_sql()

@@ -252,10 +252,14 @@ GROUP BY ALL
 # --- backfill --------------------------------------------------------------------------------
 
 def responses(calls: DataFrame) -> DataFrame:
-    """Per request, the body of its latest successful call whose body parses as JSON."""
+    """Per request, the body of its latest successful call whose body parses as JSON.
+
+    Of calls made at the same time the one with the highest ``call_id`` counts.
+    """
     good = calls.where((F.col("http_status") == 200) & FL.is_json("body"))
-    return latest_rows(good.select(*REQUEST, "requested_at", "call_id", "body"), key=REQUEST,
-                       order_col="requested_at")
+    order = F.struct("requested_at", "call_id")
+    best = good.groupBy(*REQUEST).agg(F.max(order).alias("_o"), F.max_by("body", order).alias("body"))
+    return best.select(*REQUEST, "_o.requested_at", "_o.call_id", "body")
 
 
 def _record_count(endpoint_col: str = "endpoint"):
@@ -323,28 +327,52 @@ FROM n GROUP BY ALL
 
 # --- refresh merge ---------------------------------------------------------------------------
 
+def refresh_responses(calls: DataFrame, catalog: DataFrame, endpoint: str) -> DataFrame:
+    """The latest good call of every request of ``endpoint`` whose series is in the catalog."""
+    known = catalog.select(METRIC, VARIANT).distinct()
+    resp = responses(calls.where(F.col("endpoint") == endpoint)).join(known, [METRIC, VARIANT], "left_semi")
+    return resp.select(MARKET, METRIC, VARIANT, "requested_at", "call_id", "body")
+
+
 def refresh_rows(calls: DataFrame, catalog: DataFrame) -> DataFrame:
     """Hourly rows of a refresh: latest good call per known request, loaded at its request time."""
-    hourly = calls.where(F.col("endpoint") == "hourly")
-    resp = responses(hourly.select(*REQUEST, "requested_at", "call_id", "body", "http_status"))
-    resp = resp.join(catalog.select(METRIC, VARIANT).distinct(), [METRIC, VARIANT], "left_semi")
-    rows = FL.hourly_rows(resp.select(MARKET, METRIC, VARIANT, "requested_at", "call_id", "body"))
-    return rows.select(*SERIES_KEY, *hour_columns(), F.col("requested_at").alias(LOADED_AT), "ordinal")
+    rows = FL.hourly_rows(refresh_responses(calls, catalog, "hourly"))
+    return rows.select(*SERIES_KEY, *hour_columns(), F.col("requested_at").alias(LOADED_AT), "call_id", "ordinal")
+
+
+def refresh_daily_rows(calls: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Daily rows of a refresh, values as exact text; records without an entity or a day are skipped."""
+    rows = FL.daily_rows(refresh_responses(calls, catalog, "daily"))
+    return rows.where(F.col(ENTITY).isNotNull() & F.col(DATE).isNotNull()).select(
+        *SERIES_KEY, "Value", F.col("requested_at").alias(LOADED_AT), "call_id", "ordinal")
+
+
+def merge_series(target: DataFrame, source: DataFrame, values: list[str]) -> DataFrame:
+    """Upsert ``source`` rows into the current rows ``target``, one row per series key.
+
+    The later load wins with all its values, blank ones too, and the target wins a tie. Among
+    source rows loaded at the same time the highest ``call_id`` wins, then the last ``ordinal``;
+    a source may lack either column.
+    """
+    place = [F.col(c).cast("bigint").alias(f"_{c}") if c in source.columns
+             else F.lit(None).cast("bigint").alias(f"_{c}") for c in ("call_id", "ordinal")]
+    none = [F.lit(None).cast("bigint").alias(f"_{c}") for c in ("call_id", "ordinal")]
+    columns = [*SERIES_KEY, *values, LOADED_AT]
+    both = target.select(*columns, F.lit(1).alias("_stored"), *none).unionByName(
+        source.select(*columns, F.lit(0).alias("_stored"), *place))
+    order = F.struct(LOADED_AT, "_stored", "_call_id", "_ordinal")
+    merged = both.groupBy(*SERIES_KEY).agg(F.max_by(F.struct(*values, LOADED_AT), order).alias("_r"))
+    return merged.select(*SERIES_KEY, *[F.col(f"_r.{c}").alias(c) for c in (*values, LOADED_AT)])
 
 
 def merge_hourly(target: DataFrame, source: DataFrame) -> DataFrame:
-    """Upsert ``source`` rows into ``target`` (both current rows): the later load wins,
-    the target on a tie, and among source rows of one key the latest, then first record."""
-    t = target.select(*SERIES_KEY, *hour_columns(), LOADED_AT,
-                      F.lit(1).alias("_is_target"), F.lit(0).alias("_neg_ordinal"))
-    s = source.select(*SERIES_KEY, *hour_columns(), LOADED_AT,
-                      F.lit(0).alias("_is_target"), (-F.col("ordinal")).alias("_neg_ordinal"))
-    both = t.unionByName(s)
-    order = F.struct(LOADED_AT, "_is_target", "_neg_ordinal")
-    merged = both.groupBy(*SERIES_KEY).agg(
-        F.max_by(F.struct(*hour_columns(), LOADED_AT), order).alias("_r"))
-    return merged.select(*SERIES_KEY, *[F.col(f"_r.{c}").alias(c) for c in hour_columns()],
-                         F.col(f"_r.{LOADED_AT}").alias(LOADED_AT))
+    """:func:`merge_series` for rows of 24 hour slots."""
+    return merge_series(target, source, hour_columns())
+
+
+def merge_daily(target: DataFrame, source: DataFrame) -> DataFrame:
+    """:func:`merge_series` for rows with one text value."""
+    return merge_series(target, source, ["Value"])
 
 
 def upsert_store(spark: SparkSession, store_path: str, source: DataFrame, staging_path: str) -> DataFrame:
@@ -363,6 +391,26 @@ def refresh_hourly_merge(spark: SparkSession, root: str) -> DataFrame:
     return upsert_store(spark, path, refresh_rows(_calls(spark, root), _catalog(spark, root)), staging)
 
 
+DAILY_STORE_SCHEMA = (f"{MARKET} string, {METRIC} string, {VARIANT} int, {ENTITY} string, {DATE} date, "
+                      f"Value string, {LOADED_AT} timestamp")
+DAILY_COLUMNS = [*SERIES_KEY, "Value", LOADED_AT]
+
+
+def upsert_daily_store(spark: SparkSession, store_path: str, source: DataFrame, staging_path: str) -> DataFrame:
+    """Merge refresh rows into the store of daily values; a store that does not exist yet is created."""
+    store.upsert(spark, store_path, source, merge_daily, DAILY_COLUMNS, staging_path, DAILY_STORE_SCHEMA)
+    return store.read_store(spark, store_path, DAILY_COLUMNS, DAILY_STORE_SCHEMA)
+
+
+def refresh_daily_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Build the store of daily values from the current rows, then upsert the refresh's responses."""
+    path = shared_path(spark, root_tag(root), "daily_store")
+    staging = shared_path(spark, root_tag(root), "daily_store_staging")
+    store.mark_applied(spark, staging)
+    store.write_store(latest_rows(read_table(spark, root, "daily_series").select(*DAILY_COLUMNS)), path)
+    return upsert_daily_store(spark, path, refresh_daily_rows(_calls(spark, root), _catalog(spark, root)), staging)
+
+
 def refresh_requests(catalog: DataFrame, calls: DataFrame) -> DataFrame:
     """The requests a refresh sends: for every market and granularity, the refresh window
     (the span of its dated calls of that granularity) for every catalog series of that
@@ -384,27 +432,33 @@ STREAM_INGEST_API_CALLS_SQL = _records_sql(
                 for h, c in enumerate(hour_columns(), 1)))
 
 
-def _refresh_merge_sql() -> str:
+def _refresh_merge_sql(endpoint: str, flattened: str, table: str, columns: list[str]) -> str:
     from voltframe.plans.sqlparts import current_sql
 
-    hours = ", ".join(hour_columns())
-    src = FLATTEN_HOURLY_RESPONSES_SQL.replace(
-        "WITH c AS (SELECT * FROM api_calls WHERE endpoint = 'hourly' AND http_status = 200 AND json_valid(body))",
+    values = ", ".join(columns)
+    src = flattened.replace(
+        f"WITH c AS (SELECT * FROM api_calls WHERE endpoint = '{endpoint}' AND http_status = 200 AND json_valid(body))",
         "WITH c AS (SELECT * FROM api_calls a SEMI JOIN (SELECT DISTINCT metric_code, variant FROM metric_catalog) k "
-        "USING (metric_code, variant) WHERE endpoint = 'hourly' AND http_status = 200 AND json_valid(body) "
+        f"USING (metric_code, variant) WHERE endpoint = '{endpoint}' AND http_status = 200 AND json_valid(body) "
         "QUALIFY row_number() OVER (PARTITION BY market_id, endpoint, metric_code, variant, request_start, request_end "
-        "ORDER BY requested_at DESC) = 1)")
+        "ORDER BY requested_at DESC, call_id DESC) = 1)")
+    skipped = "" if endpoint == "hourly" else ' WHERE entity_code IS NOT NULL AND "Date" IS NOT NULL'
     return f"""
-WITH s AS (SELECT f.*, a.requested_at AS loaded_at FROM ({src}) f JOIN api_calls a USING (call_id)),
-u AS (SELECT market_id, metric_code, variant, entity_code, "Date", {hours}, loaded_at, 1 AS t, 0 AS o
-      FROM ({current_sql('hourly_series')})
+WITH s AS (SELECT f.*, a.requested_at AS loaded_at
+           FROM ({src}) f JOIN (SELECT DISTINCT call_id, requested_at FROM api_calls) a USING (call_id){skipped}),
+u AS (SELECT market_id, metric_code, variant, entity_code, "Date", {values}, loaded_at, 1 AS t, 0 AS c, 0 AS o
+      FROM ({current_sql(table)})
       UNION ALL
-      SELECT market_id, metric_code, variant, entity_code, "Date", {hours}, loaded_at, 0 AS t, -ordinal AS o FROM s)
-SELECT market_id, metric_code, variant, entity_code, "Date", {hours}, loaded_at FROM u
+      SELECT market_id, metric_code, variant, entity_code, "Date", {values}, loaded_at, 0 AS t, call_id AS c, ordinal AS o
+      FROM s)
+SELECT market_id, metric_code, variant, entity_code, "Date", {values}, loaded_at FROM u
 QUALIFY row_number() OVER (PARTITION BY market_id, metric_code, variant, entity_code, "Date"
-                           ORDER BY loaded_at DESC, t DESC, o DESC) = 1
+                           ORDER BY loaded_at DESC, t DESC, c DESC, o DESC) = 1
 """
 
 
 # The hourly store after upserting a refresh's responses, restated in SQL.
-REFRESH_HOURLY_MERGE_SQL = _refresh_merge_sql()
+REFRESH_HOURLY_MERGE_SQL = _refresh_merge_sql("hourly", FLATTEN_HOURLY_RESPONSES_SQL, "hourly_series", hour_columns())
+
+# The store of daily values after upserting a refresh's responses, restated in SQL.
+REFRESH_DAILY_MERGE_SQL = _refresh_merge_sql("daily", FLATTEN_DAILY_RESPONSES_SQL, "daily_series", ["Value"])

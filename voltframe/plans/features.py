@@ -281,18 +281,15 @@ def affected_days(hourly: DataFrame, daily: DataFrame, cutoff) -> DataFrame:
         daily.where(late).select(MARKET, DATE)).distinct()
 
 
-def refresh_features(spark: SparkSession, store_path: str, hourly: DataFrame, daily: DataFrame,
-                     cutoff, staging_path: str, specs=PRICE_FEATURES) -> DataFrame:
-    """Recompute the feature rows whose sources changed since ``cutoff`` and upsert them.
+def refresh_days(spark: SparkSession, store_path: str, hourly: DataFrame, daily: DataFrame,
+                 days: DataFrame, staging_path: str, specs=PRICE_FEATURES) -> DataFrame:
+    """Recompute the feature rows of ``days`` (market_id, Date) from all their source rows and upsert them.
 
-    Only days with a source row loaded at or after the cutoff are rebuilt, from
-    all their source rows; unaffected rows of the stored table stay. The merged
-    market partitions are written to ``staging_path`` first and then replace
-    the store's partitions. A replacement that an earlier run left unfinished
-    is finished first.
+    All other rows of the stored table stay. The merged market partitions are written to
+    ``staging_path`` first and then replace the store's partitions. A replacement that an
+    earlier run left unfinished is finished first.
     """
     finish_replacement(spark, store_path, staging_path, [MARKET])
-    days = affected_days(hourly, daily, cutoff)
     fresh = build_features(hourly.join(days, [MARKET, DATE], "left_semi"),
                            daily.join(days, [MARKET, DATE], "left_semi"), specs)
     stored = read_feature_table(spark, store_path)
@@ -303,6 +300,12 @@ def refresh_features(spark: SparkSession, store_path: str, hourly: DataFrame, da
     return read_feature_table(spark, store_path)
 
 
+def refresh_features(spark: SparkSession, store_path: str, hourly: DataFrame, daily: DataFrame,
+                     cutoff, staging_path: str, specs=PRICE_FEATURES) -> DataFrame:
+    """:func:`refresh_days` for the days with a source row loaded at or after ``cutoff``."""
+    return refresh_days(spark, store_path, hourly, daily, affected_days(hourly, daily, cutoff), staging_path, specs)
+
+
 def default_cutoff(hourly: DataFrame):
     """The (approximate) 95th percentile of the hourly load times."""
     micros = hourly.select(F.percentile_approx(F.unix_micros(LOADED_AT), 0.95, 10000)).first()[0]

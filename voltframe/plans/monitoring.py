@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltframe.functions.hours import present
 from voltframe.functions.stats import mse_expr, r2_expr, regression_aggregates
-from voltframe.plans.features import FEATURE_TABLE_SQL, feature_snapshot
-from voltframe.schema import DATE, MARKET, PREDICTION, TARGET
+from voltframe.plans.features import FEATURE_TABLE_SQL, feature_snapshot, features_of
+from voltframe.schema import DATE, FEATURES, MARKET, PREDICTION, TARGET
 from voltframe.sources.tables import read_table
 
 FT_CTE = f"ft AS ({FEATURE_TABLE_SQL})"
@@ -28,7 +29,7 @@ def pair_predictions(log: DataFrame, features: DataFrame) -> DataFrame:
 
 def actual_vs_predicted(spark: SparkSession, root: str) -> DataFrame:
     """Every logged prediction paired with the actual price of its market and day."""
-    return pair_predictions(read_table(spark, root, "prediction_log"), feature_snapshot(spark, root))
+    return pair_predictions(read_table(spark, root, "prediction_log"), features_of(spark, root))
 
 
 _PAIRS_SQL = f"""
@@ -147,8 +148,6 @@ def feature_drift(spark: SparkSession, root: str, recent_days: int = 30) -> Data
     """Per market and feature, the mean of the last ``recent_days`` days of the feature
     table against the mean and population spread of all earlier days, and the shift
     in units of that spread (NULL when the earlier days do not vary)."""
-    from voltframe.schema import FEATURES
-
     ft = feature_snapshot(spark, root)
     pairs = ", ".join(f"'{f}', `{f}`" for f in FEATURES)
     long = ft.select(MARKET, DATE, F.expr(f"stack({len(FEATURES)}, {pairs}) as (feature, value)"))
@@ -165,8 +164,6 @@ def feature_drift(spark: SparkSession, root: str, recent_days: int = 30) -> Data
 
 
 def _drift_sql() -> str:
-    from voltframe.schema import FEATURES
-
     return f"""
 WITH {FT_CTE},
 long AS (UNPIVOT (SELECT market_id, "Date", {', '.join(FEATURES)} FROM ft) ON {', '.join(FEATURES)}
@@ -184,3 +181,47 @@ FROM (SELECT l.market_id, l.feature,
 
 # Feature drift restated in SQL over the feature table's own restatement.
 FEATURE_DRIFT_SQL = _drift_sql()
+
+
+def input_skew(log: DataFrame, features: DataFrame) -> DataFrame:
+    """Per market and feature, how far the logged model inputs are from the feature table's values.
+
+    Every log row is paired with the feature row of its market and day. One aggregation computes all
+    features side by side; only its few result rows are then turned into one row per feature.
+    """
+    logged = log.select(MARKET, F.to_date("prediction_date").alias(DATE),
+                        *[present(f).alias(f"_log_{f}") for f in FEATURES])
+    current = features.select(MARKET, DATE, *[present(f).alias(f) for f in FEATURES])
+    aggs = []
+    for f in FEATURES:
+        old, new = F.col(f"_log_{f}"), F.col(f)
+        both, diff = old.isNotNull() & new.isNotNull(), F.abs(old - new)
+        aggs.append(F.struct(
+            F.lit(f).alias("feature"), F.count_if(both).alias("pairs"), F.count_if(~both).alias("missing"),
+            F.avg(F.when(both, old)).alias("mean_logged"), F.avg(F.when(both, new)).alias("mean_current"),
+            F.avg(diff).alias("mean_abs_diff"), F.max(diff).alias("max_abs_diff")))
+    per_market = logged.join(current, [MARKET, DATE]).groupBy(MARKET).agg(F.array(*aggs).alias("_f"))
+    return per_market.select(MARKET, F.inline("_f"))
+
+
+def serving_skew(spark: SparkSession, root: str) -> DataFrame:
+    """Inputs of the logged predictions against the current feature table, per market and feature."""
+    return input_skew(read_table(spark, root, "prediction_log"), features_of(spark, root))
+
+
+def _skew_sql() -> str:
+    parts = " UNION ALL ".join(
+        f"SELECT l.market_id, '{f}' AS feature, CASE WHEN NOT isnan(l.{f}) THEN l.{f} END AS a, "
+        f"CASE WHEN NOT isnan(ft.{f}) THEN ft.{f} END AS b FROM prediction_log l "
+        f'JOIN ft ON l.market_id = ft.market_id AND CAST(l.prediction_date AS DATE) = ft."Date"' for f in FEATURES)
+    return f"""
+WITH {FT_CTE}, v AS ({parts})
+SELECT market_id, feature, count(a - b) AS pairs, count(*) - count(a - b) AS missing,
+       avg(a) FILTER (WHERE b IS NOT NULL) AS mean_logged, avg(b) FILTER (WHERE a IS NOT NULL) AS mean_current,
+       avg(abs(a - b)) AS mean_abs_diff, max(abs(a - b)) AS max_abs_diff
+FROM v GROUP BY ALL
+"""
+
+
+# The skew of served inputs restated in SQL.
+SERVING_SKEW_SQL = _skew_sql()
