@@ -13,12 +13,14 @@ import sys
 
 from voltframe.plans import (
     analytics,
+    cycle,
     entities,
     extract,
     features,
     monitoring,
     quality,
     raw_files,
+    refresh,
     requests,
     sampling_jobs,
     scoring,
@@ -30,8 +32,8 @@ from voltframe.session import build_session
 from voltframe.streaming import series as stream_series
 from voltframe.streaming import serving as stream_serving
 
-MODULES = (features, series_jobs, quality, analytics, extract, raw_files, entities, requests,
-           sampling_jobs, tuning_records, monitoring, training, scoring, stream_series, stream_serving)
+MODULES = (features, series_jobs, quality, analytics, extract, refresh, raw_files, entities, requests,
+           sampling_jobs, tuning_records, monitoring, training, cycle, scoring, stream_series, stream_serving)
 
 
 def find_job(name: str):
