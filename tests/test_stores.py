@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 from voltframe.operators.align import align_series
 from voltframe.operators.flatten import is_json
+from voltframe.plans.extract import backfill
+from voltframe.plans.raw_files import export_jsonl
 from voltframe.plans.requests import request_records, request_stats
 from voltframe.plans.tuning_records import candidate_means
+from voltframe.schema import hour_columns
 from voltframe.sources import store
 from voltframe.streaming.runner import drain, table_stream
 
@@ -79,3 +82,28 @@ def test_series_names_with_dots_and_in_two_cases(spark):
     long = spark.createDataFrame([("001", 1, "a.b", 1.0), ("001", 1, "A.b", 2.0)], "market_id string, day int, series string, value double")
     wide = align_series(long, ["market_id"], "day", "series", "value")
     assert wide.columns == ["market_id", "day", "A.b", "a.b"] and tuple(wide.first()) == ("001", 1, 2.0, 1.0)
+
+
+def test_a_refresh_without_records_empties_its_series(spark, tmp_path):
+    catalog = spark.createDataFrame([("M", 0), ("N", 0)], "metric_code string, variant int")
+    # Made-up responses: one daily value, then none.
+    full = '{"Items": [{"Date": "2024-01-05", "DailyEntities": [{"Id": "x", "Values": {"code": "SYS", "Value": "1"}}]}]}'
+    calls = lambda bodies: spark.createDataFrame(
+        [(i, "001", "daily", m, 0, None, None, None, 200, b) for i, (m, b) in enumerate(bodies)],
+        "call_id bigint, market_id string, endpoint string, metric_code string, variant int, request_start date, "
+        "request_end date, requested_at timestamp, http_status int, body string")
+    out = str(tmp_path / "raw")
+    stored = lambda: sorted(r.metric_code for r in spark.read.schema("metric_code string, entity_id string").json(out).collect())
+    backfill(calls([("M", full), ("N", full)]), catalog, out)
+    assert stored() == ["M", "N"]
+    assert [r.records for r in backfill(calls([("M", '{"Items": []}')]), catalog, out).collect()] == [0]
+    assert stored() == ["N"]
+
+
+def test_exported_load_times_keep_microseconds(spark, tmp_path):
+    slots = ", ".join(f"CAST({i} AS DOUBLE) AS {c}" for i, c in enumerate(hour_columns()))
+    row = spark.sql(f"SELECT '001' AS market_id, 'SYS' AS entity_code, DATE'2024-01-05' AS Date, 'M' AS metric_code, 0 AS variant, "
+                    f"TIMESTAMP'2024-01-05 10:00:00.123456' AS loaded_at, {slots}")
+    export_jsonl(row, str(tmp_path / "out"))
+    text = spark.read.text(str(tmp_path / "out")).first().value
+    assert '"loaded_at":"2024-01-05T10:00:00.123456Z"' in text

@@ -279,7 +279,8 @@ def backfill(calls: DataFrame, catalog: DataFrame, out_path: str,
     """Flatten every accepted request's response into JSON Lines, one dataset per series.
 
     Records land in ``out_path/metric_code=<m>/variant=<v>/``; each dataset a
-    run touches is replaced (dynamic partition overwrite), others are kept.
+    run touches is replaced (dynamic partition overwrite), emptied if its
+    responses hold no records, and others are kept.
     Null fields are written. Rows are sorted within files, so a rerun on the
     same input writes the same records. Returns the per-series summary.
     """
@@ -299,8 +300,15 @@ def backfill(calls: DataFrame, catalog: DataFrame, out_path: str,
     (recs.sortWithinPartitions(METRIC, VARIANT, MARKET, "request_start", "call_id", "ordinal")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("ignoreNullFields", "false").partitionBy(METRIC, VARIANT).json(out_path))
-    return accepted.groupBy(METRIC, VARIANT, "endpoint").agg(
-        F.count(F.lit(1)).alias("requests"), F.sum(_record_count()).cast("bigint").alias("records"))
+    summary = accepted.groupBy(METRIC, VARIANT, "endpoint").agg(
+        F.count(F.lit(1)).alias("requests"), F.sum(_record_count()).cast("bigint").alias("records")).cache()
+    # A dynamic overwrite leaves folders without new rows alone; the catalog bounds their number.
+    without_records = summary.groupBy(METRIC, VARIANT).agg(F.sum("records").alias("records")).where("records = 0")
+    for r in without_records.collect():
+        series = f"{out_path}/{METRIC}={r[METRIC]}/{VARIANT}={r[VARIANT]}"
+        if store.path_exists(calls.sparkSession, series):
+            recs.where(F.lit(False)).drop(METRIC, VARIANT).write.mode("overwrite").json(series)
+    return summary
 
 
 def backfill_extract(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from voltframe.plans.features import feature_snapshot
 from voltframe.plans.requests import validate
-from voltframe.plans.sampling_jobs import select_batch_from, snapshot_test_set
+from voltframe.plans.sampling_jobs import select_batch_from, stored_test_set
 from voltframe.plans.training import best_models, require_runs, score_to_table
 from voltframe.schema import DATE, FEATURES, MARKET, PREDICTION
 from voltframe.session import root_tag, shared_path
@@ -37,7 +37,7 @@ def prediction_log_path(spark: SparkSession, root: str) -> str:
 def score_batch(spark: SparkSession, root: str, batch: int = 1, market: str | None = None) -> DataFrame:
     """Score batch ``batch`` of the stored test set (of one market, or of each market) with the
     best run of its market and append the predictions to the prediction log."""
-    rows = select_batch_from(snapshot_test_set(spark, root), batch, market)
+    rows = select_batch_from(stored_test_set(spark, root), batch, market)
     schema = ("prediction_date timestamp_ntz, market_id string, "
               f"{PREDICTION} double, run_id string, request_id bigint")
     if rows.isEmpty():
