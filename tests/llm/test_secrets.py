@@ -1,6 +1,8 @@
 import hashlib
 import math
 import random
+import subprocess
+import sys
 from collections import Counter
 
 from voltframe.llm import secrets
@@ -36,6 +38,13 @@ def test_random_strings_are_found_and_plain_ones_allowed():
         assert kinds(text) == [], text
 
 
+def test_long_rulers_and_compounds_take_linear_time():
+    code = ("from voltframe.llm.secrets import find_secrets\n"
+            "for text in ('-' * 10000 + '2019', '-ab' * 10000 + '-2019', 'ab' * 10000 + 'AB', 'Abc' * 10000 + '-2019'):\n"
+            "    find_secrets(text)")
+    subprocess.run([sys.executable, "-c", code], timeout=60, check=True)
+
+
 def test_query_and_redaction(spark, table):
     docs = ODD_TEXTS + [(30, f"é password: hunter22 and {RANDOM_KEY}.")]
     root = table("documents", [(i, t, 5) for i, t in docs], "doc_id bigint, text string, n_chars int")

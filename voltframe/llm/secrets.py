@@ -32,9 +32,9 @@ CLASSES = (
     (re.compile(r"[A-Za-z0-9+/_=-]+"), 3.9),
 )
 #: Random-looking strings that are no secrets: UUIDs, dates and versions, and paths or compounds
-#: of plain words.
+#: of plain words. Each string matches in one way at most, so matching takes linear time.
 ALLOWED = re.compile(
-    r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9]+([-_/][0-9]+)+|[A-Za-z]?[a-z]*([-_/=+]+[A-Za-z]?[a-z]*)+|([A-Z]?[a-z]{2,})+[0-9]*")
+    r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9]+([-_/][0-9]+)+|[A-Z]?[a-z]*([-_/=+][A-Z]?[a-z]*)+|[A-Z]?[a-z]{2,}([A-Z][a-z]{2,})*[0-9]*")
 
 
 def dense_windows(text: str, least: float, size: int = WINDOW) -> Iterator[tuple[int, int]]:
@@ -43,7 +43,7 @@ def dense_windows(text: str, least: float, size: int = WINDOW) -> Iterator[tuple
     The entropy is log2(size) minus the mean of c * log2(c) over the character counts c. Moving
     the window changes two counts, so each step takes constant time.
     """
-    part = [0.0, *(c * math.log2(c) for c in range(1, size + 1))]
+    part = [0.0, *(c * math.log2(c) for c in range(1, size + 2))]  # a new character counts before the oldest leaves
     counts: dict[str, int] = {}
     total, start, end = 0.0, None, 0
     most = (math.log2(size) - least) * size + 1e-9
