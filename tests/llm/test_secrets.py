@@ -1,6 +1,7 @@
 import hashlib
 import math
 import random
+import string
 import subprocess
 import sys
 from collections import Counter
@@ -38,6 +39,22 @@ def test_random_strings_are_found_and_plain_ones_allowed():
         assert kinds(text) == [], text
 
 
+def test_random_keys_are_found_whole():
+    rng = random.Random(8)
+    small, large, digits = string.ascii_lowercase, string.ascii_uppercase, string.digits
+    for chars in (digits + "abcdef", small + digits, large + digits, small + large + digits, small + large + digits + "+/", small + large + digits + "-_"):
+        for size in (20, 24, 32, 40):
+            keys = ["".join(rng.choices(chars, k=size)) for _ in range(2000)]
+            found = sum(("entropy", 4, 4 + size) in secrets.find_secrets(f"key {key} here") for key in keys)
+            assert found >= 0.99 * len(keys), (chars, size, found)
+
+
+def test_names_of_words_and_numbers_are_allowed():
+    for text in ("MAX_BUFFER_SIZE_IN_BYTES_2", "how-to-write-10-tests-in-v2beta1-of-it", "MTLAccelerationStructure", "flatMapGroupsInPandas",
+                 "id=123e4567-e89b-12d3-a456-426614174000", "reports/2019/04/Summary_Q3_final2"):
+        assert secrets.find_secrets(text) == [], text
+
+
 def test_long_rulers_and_compounds_take_linear_time():
     code = ("from voltframe.llm.secrets import find_secrets\n"
             "for text in ('-' * 10000 + '2019', '-ab' * 10000 + '-2019', 'ab' * 10000 + 'AB', 'Abc' * 10000 + '-2019'):\n"

@@ -23,18 +23,33 @@ KINDS = ("assign", "access", "hex", "entropy")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 WINDOW = 20
 #: Least entropy in bits per character of a window, by the narrowest class that holds the whole
-#: candidate. A window of 20 characters reaches log2(20) = 4.32 bits at most.
+#: candidate. Of random keys of 20 characters, at most about 0.3 percent stay below it.
 CLASSES = (
     (re.compile(r"[0-9]+"), math.inf),  # numbers are no keys
-    (re.compile(r"[0-9a-fA-F]+"), 3.2),
+    (re.compile(r"[0-9a-fA-F]+"), 2.7),
     (re.compile(r"[a-z]+|[A-Z]+|[A-Z]?[a-z]+"), math.inf),  # words
-    (re.compile(r"[A-Z0-9]+|[a-z0-9]+"), 3.7),
-    (re.compile(r"[A-Za-z0-9+/_=-]+"), 3.9),
+    (re.compile(r"[A-Z0-9]+|[a-z0-9]+"), 3.2),
+    (re.compile(r"[A-Za-z0-9+/_=-]+"), 3.4),
 )
-#: Random-looking strings that are no secrets: UUIDs, dates and versions, and paths or compounds
-#: of plain words. Each string matches in one way at most, so matching takes linear time.
-ALLOWED = re.compile(
-    r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9]+([-_/][0-9]+)+|[A-Z]?[a-z]*([-_/=+][A-Z]?[a-z]*)+|[A-Z]?[a-z]{2,}([A-Z][a-z]{2,})*[0-9]*")
+#: Words and numbers reach these bounds too. So a candidate is cut at separators and UUIDs, and
+#: its parts other than plain words and numbers need this many characters.
+LEAST_ODD = 10
+CUT = re.compile(r"(?<![0-9A-Za-z])[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}(?![0-9A-Za-z])|[-_/=+]+")
+PLAIN = re.compile(r"[A-Z]*[a-z]*[0-9]*|[A-Z]?[a-z]{2,}(?:[A-Z][a-z]{2,})*[0-9]*")
+JOINED = re.compile(r"([A-Za-z]{12,})[0-9]*")
+
+
+def is_plain(part: str) -> bool:
+    """Whether ``part`` is a number, a word or joined words, with digits at the end only."""
+    joined = JOINED.fullmatch(part)
+    return bool(PLAIN.fullmatch(part) or joined and 4 * sum(map(str.isupper, joined[1])) <= len(joined[1]))
+
+
+def is_random(word: str) -> bool:
+    """Whether a candidate looks like a random key."""
+    least = next(bits for kind, bits in CLASSES if kind.fullmatch(word))
+    return (least < math.inf and sum(len(p) for p in CUT.split(word) if not is_plain(p)) >= LEAST_ODD
+            and next(dense_windows(word, least), None) is not None)
 
 
 def dense_windows(text: str, least: float, size: int = WINDOW) -> Iterator[tuple[int, int]]:
@@ -73,11 +88,7 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     found = [("assign", *m.span()) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 6]
     found += [("access", *m.span()) for m in ACCESS.finditer(text) if m.end() - m.start() >= 20]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
-    for m in CANDIDATE.finditer(text):
-        word = m[0]
-        least = next(bits for kind, bits in CLASSES if kind.fullmatch(word))
-        if least < math.inf and not ALLOWED.fullmatch(word):
-            found += [("entropy", m.start() + a, m.start() + b) for a, b in dense_windows(word, least)]
+    found += [("entropy", *m.span()) for m in CANDIDATE.finditer(text) if is_random(m[0])]
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 
 
