@@ -49,6 +49,24 @@ def test_rejects_junk_and_keeps_good_texts(spark, table):
     assert stage.columns == ["doc_id", "text", "lang", "kept", "n_words"] and stage.count() == 1500
 
 
+def test_languages_with_few_labels_lose_the_same_junk(spark, table):
+    plain = lambda i: " ".join(f"w{(i * 7 + k * k) % 4999}x{k}" for k in range(60))
+    good = [(i, plain(i), lang) for i, lang in enumerate(["en"] * 400 + ["de"] * 300 + ["fr"] * 20 + [None] * 5)]
+    junk = [(1000 + i, plain(i).replace("x", "***"), lang) for i, lang in enumerate(["en", "de", "fr", None] * 10)]  # made up for the test
+    table("labels", [(i, 1) for i in range(720)] + [(1000 + i, 0) for i in range(0, 40, 4)], "doc_id bigint, quality int")
+    kept = {r.doc_id for r in quality.quality_verdicts(spark, table("documents", good + junk, SCHEMA)).where("kept").collect()}
+    assert kept == {i for i, _, _ in good}
+
+
+def test_a_language_with_such_good_texts_keeps_them(spark):
+    rows = [(i, "code" if i % 2 else "en", False, 20 if i % 2 else 0, 1, 0, 0) for i in range(2000)] + [(5000 + i, "en", False, 20 * i, 1, 0, 0) for i in (1, 2, 3)]
+    measured = spark.createDataFrame(rows, "doc_id int, stratum string, base_failed boolean, symbols int, capitals int, repeated_words int, repeated_lines int")
+    labels = spark.createDataFrame([(r[0], int(r[0] < 5000)) for r in rows], "doc_id int, quality int")
+    found = {r.stratum: tuple(r[1:]) for r in quality.select_cutoffs(measured, labels).collect()}
+    assert all(x[1:] == (None, None, None) for x in found.values())
+    assert found["en"][0] <= 20 < found["code"][0] <= 40
+
+
 def test_empty_tables(spark, table):
     table("labels", [], "doc_id bigint, quality int")
     assert quality.quality_verdicts(spark, table("documents", [], SCHEMA)).count() == 0

@@ -1,10 +1,12 @@
 """Quality rules whose cutoffs are certified on labelled documents.
 
 Each rule measures a share of a text (symbols, capitals, repeated words, repeated lines) in whole
-percent. A rule rejects texts at or above its cutoff. A cutoff in a stratum (a language) is
-certified if an exact binomial test on the labelled good documents shows that it wrongly rejects
-at most its part of ``MAX_FALSE_REJECTION``. Of the certified cutoffs, the rule uses the most
-lenient one that still rejects all labelled bad documents that the strictest would reject.
+percent. A text is rejected if a measure is at or above its rule's cutoff. The labelled bad
+documents of all strata (languages) give one order of cutoff sets, from lenient to strict, in which
+each set rejects more of them than the one before. A stratum uses the strictest set for which exact
+binomial tests on its labelled good documents show that, up to there, each set wrongly rejects at
+most ``MAX_FALSE_REJECTION``. Strata with too few labels share a set that is tested on the labels
+of all.
 """
 
 from __future__ import annotations
@@ -23,6 +25,11 @@ RULES = ("symbols", "capitals", "repeated_words", "repeated_lines")
 MAX_FALSE_REJECTION = 0.02
 ERROR_LEVEL = 0.05
 MIN_WORDS = 50
+#: Shares in percent that prose seldom reaches. The cutoffs tighten from 100 percent at such paces
+#: that they pass these together, at step ``PACE``, and all end at 1 percent.
+SELDOM = {"symbols": 3, "capitals": 10, "repeated_words": 20, "repeated_lines": 30}
+PACE = 50
+STEPS = 200
 SPACES = b" \t\n\x0b\x0c\r"
 SYMBOLS = b"#*$%&|<>"
 CAPITALS = bytes(range(65, 91))
@@ -93,14 +100,14 @@ def binomial_tail(k: int, n: int, p: float) -> float:
 
 
 def certified_cutoff(good_at: np.ndarray, bad_at: np.ndarray, rate: float, level: float) -> int | None:
-    """The cutoff in percent, given the good and bad texts counted by measure 0 .. 100.
+    """The cutoff of a measure, given the good and bad texts counted by its values from 0 on.
 
     Cutoffs are tested from lenient to strict and the first failure ends the search. In such a
     fixed order, each test may use the whole ``level`` without weakening the guarantee, and any
     certified cutoff may be chosen. None if no certified cutoff rejects a bad text.
     """
     total, wrong, best = int(good_at.sum()), 0, None
-    for cutoff in range(100, 0, -1):
+    for cutoff in range(len(good_at) - 1, 0, -1):
         wrong += int(good_at[cutoff])
         if wrong >= rate * total or binomial_tail(wrong, total, rate) > level:
             break
@@ -109,30 +116,69 @@ def certified_cutoff(good_at: np.ndarray, bad_at: np.ndarray, rate: float, level
     return best
 
 
+def step_cutoffs(rule: str) -> np.ndarray:
+    """The cutoff of ``rule`` at each step."""
+    return np.maximum(1, np.ceil(100 * (SELDOM[rule] / 100) ** (np.arange(STEPS) / PACE))).astype(int)
+
+
+def first_rejecting(cutoffs: np.ndarray) -> np.ndarray:
+    """For measures 0 .. 100, the place of the first of the falling ``cutoffs`` that rejects; their number if none does."""
+    return np.array([np.count_nonzero(cutoffs > at) for at in range(101)])
+
+
+def _looked_up(rule: str, values: np.ndarray):
+    return F.element_at(F.lit(values.tolist()), F.least(F.col(rule), F.lit(100)) + 1)
+
+
+def cutoff_sets(bad: DataFrame) -> list[dict[str, int]]:
+    """The cutoff sets in their order: a rule tightens only where this rejects a further text of ``bad``.
+
+    The order does not depend on the good texts, so these can be tested along it.
+    """
+    first = F.least(*[F.struct(_looked_up(r, first_rejecting(step_cutoffs(r))).alias("step"), F.lit(i).alias("rule")) for i, r in enumerate(RULES)])
+    sets, cutoffs = [], dict.fromkeys(RULES, 101)
+    for step, rule in sorted(map(tuple, bad.select(first.alias("x")).select("x.step", "x.rule").distinct().collect())):
+        if step < STEPS:
+            cutoffs = cutoffs | {RULES[rule]: int(step_cutoffs(RULES[rule])[step])}
+            sets.append(cutoffs)
+    return sets
+
+
+def labels_needed(rate: float, level: float) -> int:
+    """The least number of good texts that certifies a cutoff which rejects none of them."""
+    return math.ceil(math.log(level) / math.log1p(-rate))
+
+
 def select_cutoffs(measured: DataFrame, labels: DataFrame, max_rate: float = MAX_FALSE_REJECTION,
                    level: float = ERROR_LEVEL) -> DataFrame:
-    """Per stratum one cutoff column ``max_<rule>`` per rule, null where none can be certified.
+    """Per stratum one cutoff column ``max_<rule>`` per rule, null where the rule does not apply.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 is good, 0 bad; null is no label, and a document
-    labelled both ways counts as good). With probability
-    1 - ``level``, all strata together, each stratum loses at most ``max_rate`` of its good
-    texts: the rules share the rate, and all rules of all strata share the level.
+    labelled both ways counts as good). With probability 1 - ``level``, all strata together, each
+    stratum with enough labels loses at most ``max_rate`` of its good texts. The strata with fewer
+    use a set that loses at most ``max_rate`` of the good texts of all strata taken together.
     """
     known = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("good"))
-    passed = measured.where(~F.col("base_failed")).join(known, "doc_id")
-    pairs = F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), F.least(F.col(r), F.lit(100)).alias("at")) for r in RULES]))
-    counts = stored(passed.select("stratum", "good", pairs.alias("x"))
-                    .groupBy("stratum", "good", "x.rule", "x.at").count(), "labelled-measures")
-    tests = len(RULES) * max(1, counts.select("stratum").distinct().count())
+    labelled = stored(measured.where(~F.col("base_failed")).join(known, "doc_id").select("stratum", "good", *RULES), "labelled-measures")
+    sets = cutoff_sets(labelled.where("good = 0"))
+    # Like a measure, a text's place in the order is high if a lenient set rejects it, and 0 if none does.
+    place = F.lit(len(sets)) - F.least(*[_looked_up(r, first_rejecting(np.array([x[r] for x in sets], int))) for r in RULES])
+    good = labelled.where("good = 1").groupBy("stratum", place.cast("int").alias("at")).agg(F.count("*").alias("n"))
+    strata = measured.select("stratum", F.lit(0).alias("at"), F.lit(0).cast("bigint").alias("n")).distinct()
+    counts = stored(good.unionByName(strata), "good-places")
+    able = counts.groupBy("stratum").agg(F.sum("n").alias("n")).where(F.col("n") >= labels_needed(max_rate, level)).count()
+    part = level / (able + 1)  # the others fail any test; one more test is for all strata together
+
+    def certified(found: pd.DataFrame) -> dict[str, int | None]:
+        good_at = np.bincount(found["at"], weights=found["n"], minlength=len(sets) + 1)
+        best = certified_cutoff(good_at, np.ones(len(good_at)), max_rate, part)
+        return {f"max_{r}": sets[-best][r] if best and sets[-best][r] <= 100 else None for r in RULES}
+
+    shared = certified(counts.groupBy("at").agg(F.sum("n").alias("n")).toPandas())
 
     def choose(group: pd.DataFrame) -> pd.DataFrame:
-        row = {"stratum": group["stratum"].iloc[0]}
-        for rule in RULES:
-            bad_at, good_at = (
-                np.bincount(own["at"], weights=own["count"], minlength=101)
-                for own in (group[(group["rule"] == rule) & (group["good"] == good)] for good in (0, 1)))
-            row[f"max_{rule}"] = certified_cutoff(good_at, bad_at, max_rate / len(RULES), level / tests)
-        return pd.DataFrame([row])
+        enough = group["n"].sum() >= labels_needed(max_rate, part)
+        return pd.DataFrame([{"stratum": group["stratum"].iloc[0]} | (certified(group) if enough else shared)])
 
     schema = "stratum string, " + ", ".join(f"max_{r} double" for r in RULES)
     return stored(counts.groupBy("stratum").applyInPandas(choose, schema), "cutoffs")
@@ -150,8 +196,8 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """One row per document: its word, symbol and repetition counts and whether it is kept.
 
     A null text counts as empty and fails the base rules, as do texts of under 50 words. Repeated
-    rows are judged each. A language without enough labelled texts has no cutoffs, so only the
-    base rules apply there.
+    rows are judged each. A language without enough labelled texts uses the cutoffs certified on
+    all languages together.
     """
     docs = read_table(spark, root, "documents").select("doc_id", "lang", "text")
     measured = stored(measure(docs, ["doc_id", "lang"]), "measured")
