@@ -64,3 +64,12 @@ def test_languages_of_unseen_and_mixed_texts(spark, table):
     text = f"{say('de')} {say('ru')}"
     main, _, spans = next(iter(model.label([text])))
     assert [s["kind"] for s in spans] == ["de", "ru"] and text[spans[1]["start"]:spans[1]["end"]] == text[len(text) - (spans[1]["end"] - spans[1]["start"]):]
+
+
+def test_rare_languages_keep_all_their_training_texts(spark):
+    rng = random.Random(7)
+    say = lambda lang: " ".join(rng.choices(WORDS[lang].split(), k=12))
+    docs = [(i, "de" if i % 1000 == 0 else "en") for i in range(5000)]
+    model = language.train(spark.createDataFrame([(i, lang, say(lang)) for i, lang in docs], "doc_id bigint, lang string, text string"), 50)
+    assert model.languages == ["de", "en"] and model.languages[model.usual] == "en"
+    assert [x[0] for x in model.label([say(lang) for lang in ["de", "en"] * 50])] == ["de", "en"] * 50

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from voltframe.llm.frames import SPAN, add_from_text
 from voltframe.sources.tables import read_table
 
-#: About so many labelled documents are used for training, chosen by a hash of their ids.
+#: About so many labelled documents of each language are used for training, chosen by a hash of
+#: their ids; a language with fewer is trained on all of them.
 TRAINING_DOCS = 20_000
 #: What a switch of language costs, in natural logarithms: evidence of a few words.
 SWITCH = 12.0
@@ -104,10 +105,10 @@ def best_path(scores: np.ndarray, switch: float = SWITCH) -> np.ndarray:
 class LanguageModel:
     """Trigram scores and scripts per language."""
 
-    def __init__(self, counts: dict[str, np.ndarray], scripts: dict[str, np.ndarray]):
+    def __init__(self, counts: dict[str, np.ndarray], scripts: dict[str, np.ndarray], usual: str | None = None):
         self.languages = sorted(counts)
         table = np.array([counts[x] for x in self.languages], np.float64).reshape(-1, BUCKETS).T + 0.5
-        self.usual = int(table.sum(axis=0).argmax()) if self.languages else 0
+        self.usual = self.languages.index(usual) if usual in counts else 0
         self.table = np.log(table / table.sum(axis=0)).astype(np.float32)
         self.table -= self.table.max(axis=1, keepdims=True)
         share = np.array([scripts[x] / max(1, scripts[x].sum()) for x in self.languages]).reshape(-1, 9).T
@@ -137,14 +138,18 @@ class LanguageModel:
 
 
 def train(labelled: DataFrame, docs: int = TRAINING_DOCS) -> LanguageModel:
-    """Fit the model on about ``docs`` rows of ``labelled`` (``doc_id``, ``lang``, ``text``).
+    """Fit the model on about ``docs`` rows per language of ``labelled`` (``doc_id``, ``lang``, ``text``).
 
     Tasks return trigram counts, not texts, and Spark adds them up. Their size is bounded by the
     number of languages.
     """
     known = labelled.where("lang is not null and text is not null")
-    share = min(1.0, docs / max(1, known.count()))
-    sample = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30))).select("lang", "text")
+    sizes = {lang: n for lang, n in known.groupBy("lang").count().collect()}
+    left_out = F.lit(False)
+    for lang, n in sizes.items():
+        if n > docs:
+            left_out = left_out | ((F.col("lang") == lang) & (F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) >= int(docs / n * (1 << 30))))
+    sample = known.where(~left_out).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
@@ -166,7 +171,8 @@ def train(labelled: DataFrame, docs: int = TRAINING_DOCS) -> LanguageModel:
     counts: dict[str, np.ndarray] = {}
     for lang, place, n in sample.mapInArrow(count, "lang string, place bigint, n bigint").groupBy("lang", "place").agg(F.sum("n")).toLocalIterator():
         counts.setdefault(lang, np.zeros(BUCKETS + 9, np.int64))[place] = n
-    return LanguageModel({x: c[:BUCKETS] for x, c in counts.items()}, {x: c[BUCKETS:] for x, c in counts.items()})
+    return LanguageModel({x: c[:BUCKETS] for x, c in counts.items()}, {x: c[BUCKETS:] for x, c in counts.items()},
+                         max(counts, key=lambda x: (sizes[x], x), default=None))
 
 
 def label_languages(docs: DataFrame, model: LanguageModel, keep: list[str]) -> DataFrame:
