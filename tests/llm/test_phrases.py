@@ -47,19 +47,22 @@ def test_phrases_match_plain_counting(spark, monkeypatch, block, size):
     assert sorted(map(tuple, found.collect())) == plain(docs, 10, 40)
 
 
-def test_permutation_is_undone():
+@pytest.mark.parametrize("bits", [4, 19, 21, 22, 32])
+def test_permutation_is_undone(bits):
     rng = np.random.default_rng(1)
-    first, rest = rng.integers(0, 1 << 32, 1000, np.uint64), rng.integers(0, 1 << 64, 1000, np.uint64)
-    mixed = phrases.permute(first, rest)
-    assert mixed[0].max() < 1 << 32 and all(np.array_equal(a, b) for a, b in zip(phrases.restore(*mixed), (first, rest)))
+    first, rest = rng.integers(0, 1 << bits, 1000, np.uint64), rng.integers(0, 1 << 2 * bits, 1000, np.uint64)
+    mixed = phrases.permute(first, rest, bits)
+    assert mixed[0].max() < 1 << bits and mixed[1].max() < 1 << 2 * bits
+    assert all(np.array_equal(a, b) for a, b in zip(phrases.restore(*mixed, bits), (first, rest)))
 
 
-def test_filter_counts_keys_that_differ_in_any_bit():
+@pytest.mark.parametrize("bits", [4, 19, 32])
+def test_filter_counts_keys_that_differ_in_any_bit(bits):
     rng = np.random.default_rng(2)
-    keys = [(int(q), int(r) << 32 | int(s)) for q, r, s in rng.integers(0, 3, (500, 3))]
-    parts = [phrases.CountingFilter(*np.array(keys[i:i + 50], np.uint64).T, np.ones(50, np.int64)) for i in range(0, 500, 50)]
+    keys = [(int(q) << bits - 2, int(r) << 2 * bits - 2 | int(s)) for q, r, s in rng.integers(0, 3, (500, 3))]
+    parts = [phrases.CountingFilter(bits, *np.array(keys[i:i + 50], np.uint64).T, np.ones(50, np.int64)) for i in range(0, 500, 50)]
     whole = phrases.CountingFilter.merged(phrases.CountingFilter.merged([p]) for p in parts)
-    back = phrases.CountingFilter.unpacked(*whole.packed())
+    back = phrases.CountingFilter.unpacked(bits, *whole.packed())
     expected = sorted(Counter(keys).items())
     for made in (whole, back):
         assert [((int(q), int(r)), int(n)) for q, r, n in zip(made.quotients, made.remainders, made.counts)] == expected

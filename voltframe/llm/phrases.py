@@ -1,7 +1,7 @@
 """Phrases: runs of two or three words that occur together more often than their parts suggest.
 
 All phrases of words that are frequent enough are counted exactly. Tasks turn blocks of texts into
-word numbers, and each phrase into one key of 96 bits. An invertible permutation scatters the keys
+word numbers, and each phrase into one key of three such numbers. An invertible permutation scatters the keys
 evenly; a counting filter keeps them as a quotient, which orders them, and the full remainder, so
 that no two phrases share a counter and the words can be read back. Spark deals the filters out by
 ranges of the quotient, and the sorted parts of each range are merged.
@@ -28,13 +28,22 @@ TOP = 2000
 COVERED = 50
 #: Words in one block of texts (a longer text makes a longer block), and counters in one filter.
 BLOCK_WORDS = 1 << 20
-FILTER_SIZE = 1 << 22
+FILTER_SIZE = 1 << 21
 
 #: Lower-cases A-Z and turns what ends a piece into a byte that UTF-8 never has.
 BREAK = b"\xff"
 PIECES = bytes(b + 32 if 65 <= b <= 90 else 255 if b in b".,;:!?\n\x0b\x0c\r" else b for b in range(256))
 
 
+def _narrow(values: np.ndarray) -> bytes:
+    """Whole numbers in as few bytes each as the largest needs."""
+    return values.astype(np.min_scalar_type(int(values.max(initial=0)))).tobytes()
+
+
+def _wide(data: bytes, size: int) -> np.ndarray:
+    return np.frombuffer(data, f"u{len(data) // max(1, size)}" if size else np.uint8)
+
+
 class Block:
     """The texts of one language as word numbers; 0 stands between pieces and texts."""
 
@@ -51,10 +60,10 @@ class Block:
         self.size += len(split)
 
     def row(self) -> tuple[list[str], np.ndarray, bytes]:
-        """The words from number 1 on, their counts, and the sequence as bytes."""
+        """The words from number 1 on, their counts, and the sequence in as few bytes as it needs."""
         sequence = np.concatenate(self.parts)
         words = [w.decode("utf-8", "replace") for w in self.words][1:]
-        return words, np.bincount(sequence, minlength=len(self.words))[1:], sequence.tobytes()
+        return words, np.bincount(sequence, minlength=len(self.words))[1:], _narrow(sequence)
 
 
 def text_blocks(docs: DataFrame, lang: Column, words: int = BLOCK_WORDS) -> DataFrame:
@@ -97,33 +106,37 @@ def frequent_words(blocks: DataFrame, least: int) -> DataFrame:
 
 
 MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB), np.uint64(0x9E3779B97F4A7C15))
-HALF = np.uint64(32)
 
 
-def _mixed(x: np.ndarray, turn: int) -> np.ndarray:
+def _mixed(x: np.ndarray, turn: int, bits: int) -> np.ndarray:
+    """``bits`` pseudo-random bits that depend on all of ``x``."""
     x = (x + MIX[2]) * MIX[turn % 2]
     x ^= x >> np.uint64(29)
     x *= MIX[1 - turn % 2]
-    return x ^ x >> HALF
+    return x >> np.uint64(64 - bits)
 
 
-def permute(first: np.ndarray, rest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Scatter keys of 32 and 64 bits (both held as uint64). Each round changes one part by the other, so it can be undone."""
-    rest = rest ^ _mixed(first, 0)
-    first = first ^ _mixed(rest, 1) >> HALF
-    return first, rest ^ _mixed(first, 2)
+def permute(first: np.ndarray, rest: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Scatter keys of one and two times ``bits`` bits. Each round changes one part by the other, so it can be undone."""
+    rest = rest ^ _mixed(first, 0, 2 * bits)
+    first = first ^ _mixed(rest, 1, bits)
+    return first, rest ^ _mixed(first, 2, 2 * bits)
 
 
-def restore(first: np.ndarray, rest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def restore(first: np.ndarray, rest: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Undo :func:`permute`."""
-    rest = rest ^ _mixed(first, 2)
-    first = first ^ _mixed(rest, 1) >> HALF
-    return first, rest ^ _mixed(first, 0)
+    rest = rest ^ _mixed(first, 2, 2 * bits)
+    first = first ^ _mixed(rest, 1, bits)
+    return first, rest ^ _mixed(first, 0, 2 * bits)
 
 
 @dataclass
 class CountingFilter:
-    """Exact counters of 96-bit keys, sorted by quotient (32 bits) and remainder (64 bits)."""
+    """Exact counters of scattered keys, sorted by quotient and remainder.
+
+    Word numbers have ``bits`` bits, at most 32. A quotient is as long, a remainder twice as long.
+    """
+    bits: int
     quotients: np.ndarray
     remainders: np.ndarray
     counts: np.ndarray
@@ -135,45 +148,58 @@ class CountingFilter:
     def merged(cls, filters: Iterable[CountingFilter]) -> CountingFilter:
         """One filter with the summed counts; the stable sort merges parts that are sorted already."""
         parts = list(filters)
+        bits = parts[0].bits
         quotients, remainders, counts = (np.concatenate([getattr(f, x) for f in parts]) for x in ("quotients", "remainders", "counts"))
-        high = quotients << HALF | remainders >> HALF
+        unseen = max(0, 3 * bits - 64)  # last bits of a key that one number has no room for
+        high = quotients << np.uint64(2 * bits - unseen) | remainders >> np.uint64(unseen)
         order = np.argsort(high, kind="stable")
         high, remainders = high[order], remainders[order]
-        if np.any((high[1:] == high[:-1]) & (remainders[1:] < remainders[:-1])):  # rare: keys that differ in the last 32 bits only
+        if unseen and np.any((high[1:] == high[:-1]) & (remainders[1:] < remainders[:-1])):
             again = np.lexsort((remainders, high))
             order, high, remainders = order[again], high[again], remainders[again]
         new = np.ones(len(high), bool)
         new[1:] = (high[1:] != high[:-1]) | (remainders[1:] != remainders[:-1])
         first = np.flatnonzero(new)
-        return cls(high[first] >> HALF, remainders[first], np.add.reduceat(counts[order], first) if len(first) else counts)
+        return cls(bits, high[first] >> np.uint64(2 * bits - unseen), remainders[first], np.add.reduceat(counts[order], first, dtype=np.uint64) if len(first) else counts)
 
     @classmethod
-    def of_sequence(cls, words: np.ndarray) -> CountingFilter:
+    def of_sequence(cls, words: np.ndarray, bits: int) -> CountingFilter:
         """The phrases of two and three words in a sequence of word numbers, in which 0 breaks phrases."""
-        words = words.astype(np.uint64)
         pair = np.flatnonzero((words[:-1] > 0) & (words[1:] > 0))
         three = pair[:-1][np.diff(pair) == 1]
-        first = np.r_[words[pair], words[three]]
-        rest = np.r_[words[pair + 1] << HALF, words[three + 1] << HALF | words[three + 2]]
-        return cls.merged([cls(*permute(first, rest), np.ones(len(first), np.int64))])
+        second = np.r_[words[pair + 1], words[three + 1]].astype(np.uint64) << np.uint64(bits)
+        second[len(pair):] |= words[three + 2]
+        first = np.r_[words[pair], words[three]].astype(np.uint64)
+        return cls.merged([cls(bits, *permute(first, second, bits), np.ones(len(first), np.uint32))])
+
+    def phrases(self, least: int) -> list[np.ndarray]:
+        """First, second and third word and the count of each phrase with at least ``least`` uses."""
+        kept = self.counts >= least
+        first, rest = restore(self.quotients[kept], self.remainders[kept], self.bits)
+        return [first, rest >> np.uint64(self.bits), rest & np.uint64((1 << self.bits) - 1), self.counts[kept]]
 
     def slices(self, count: int) -> Iterator[tuple[int, CountingFilter]]:
         """The filter cut into ``count`` equal ranges of the quotient, without the empty ones."""
-        edges = np.searchsorted(self.quotients, (np.arange(count + 1, dtype=np.uint64) << HALF) // np.uint64(count))
+        edges = np.searchsorted(self.quotients, (np.arange(count + 1, dtype=np.uint64) << np.uint64(self.bits)) // np.uint64(count))
         for k in np.flatnonzero(np.diff(edges)):
             part = slice(edges[k], edges[k + 1])
-            yield int(k), CountingFilter(self.quotients[part], self.remainders[part], self.counts[part])
+            yield int(k), CountingFilter(self.bits, self.quotients[part], self.remainders[part], self.counts[part])
 
     def packed(self) -> list[bytes]:
-        """Gaps between quotients, remainders, and counts in as few bytes as the largest needs."""
-        gaps = np.diff(self.quotients, prepend=np.uint64(0)).astype(np.uint32)
-        return [gaps.tobytes(), self.remainders.tobytes(), self.counts.astype(np.min_scalar_type(int(self.counts.max()))).tobytes()]
+        """The first quotient with the gaps between the others, the remainders without their empty bytes, and the counts."""
+        gaps = np.diff(self.quotients)
+        remainders = self.remainders.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :(2 * self.bits + 7) // 8]
+        return [int(self.quotients[0]).to_bytes(4, "little") + _narrow(gaps), remainders.tobytes(), _narrow(self.counts)]
 
     @classmethod
-    def unpacked(cls, gaps: bytes, remainders: bytes, counts: bytes) -> CountingFilter:
-        size = len(remainders) // 8
-        return cls(np.cumsum(np.frombuffer(gaps, np.uint32), dtype=np.uint64), np.frombuffer(remainders, np.uint64),
-                   np.frombuffer(counts, f"u{len(counts) // max(1, size)}").astype(np.int64))
+    def unpacked(cls, bits: int, gaps: bytes, remainders: bytes, counts: bytes) -> CountingFilter:
+        width = (2 * bits + 7) // 8
+        size = len(remainders) // width
+        whole = np.zeros((size, 8), np.uint8)
+        whole[:, :width] = np.frombuffer(remainders, np.uint8).reshape(size, width)
+        start = np.uint64(int.from_bytes(gaps[:4], "little"))
+        quotients = np.r_[start, start + np.cumsum(_wide(gaps[4:], size - 1), dtype=np.uint64)]
+        return cls(bits, quotients, whole.view("<u8").ravel(), _wide(counts, size))
 
 
 class Merger:
@@ -202,11 +228,12 @@ def count_phrases(blocks: DataFrame, words: DataFrame, least: int, size: int = F
     as one filter.
     """
     total = blocks.agg(F.sum(F.aggregate("counts", F.lit(0).cast("bigint"), lambda a, b: a + b))).first()[0] or 0
-    slices = max(int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions")), 4 * total // size + 1)
+    bits = max(4, int(words.agg(F.max("id")).first()[0] or 0).bit_length())
+    slices = min(1 << bits, max(int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions")), 4 * total // size + 1))
     own = blocks.select("block", "lang", F.posexplode("words").alias("place", "word"))
     known = own.join(words.select("id", "lang", "word"), ["lang", "word"]).groupBy("block").agg(
         F.collect_list(F.struct((F.col("place") + 1).alias("place"), "id")).alias("ids"))
-    numbered = known.join(blocks.select("block", "sequence"), "block").select("sequence", F.col("ids.place").alias("places"), F.col("ids.id").alias("ids"))
+    numbered = known.join(blocks.select("block", "sequence", F.size("words").alias("size")), "block").select("sequence", "size", F.col("ids.place").alias("places"), F.col("ids.id").alias("ids"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merger = Merger()
@@ -218,10 +245,11 @@ def count_phrases(blocks: DataFrame, words: DataFrame, least: int, size: int = F
 
         for batch in batches:
             for row in range(batch.num_rows):
-                sequence = np.frombuffer(batch["sequence"][row].as_buffer(), np.int32)
-                lookup = np.zeros(int(sequence.max(initial=0)) + 1, np.uint32)
+                largest = batch["size"][row].as_py()
+                sequence = np.frombuffer(batch["sequence"][row].as_buffer(), np.min_scalar_type(largest))
+                lookup = np.zeros(largest + 1, np.uint32)
                 lookup[batch["places"][row].values.to_numpy()] = batch["ids"][row].values.to_numpy()
-                if merger.add(CountingFilter.of_sequence(lookup[sequence])) > size:
+                if merger.add(CountingFilter.of_sequence(lookup[sequence], bits)) > size:
                     yield from flush()
         yield from flush()
 
@@ -229,17 +257,14 @@ def count_phrases(blocks: DataFrame, words: DataFrame, least: int, size: int = F
         merger, current = Merger(), None
 
         def frequent():
-            whole = merger.take()
-            kept = whole.counts >= least
-            first, rest = restore(whole.quotients[kept], whole.remainders[kept])
-            columns = [first, rest >> HALF, rest & np.uint64(0xFFFFFFFF), whole.counts[kept]]
-            return pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], names=["first", "second", "third", "a"])
+            columns = [pa.array(c.astype(np.int64)) for c in merger.take().phrases(least)]
+            return pa.RecordBatch.from_arrays(columns, names=["first", "second", "third", "a"])
 
         for batch in batches:
             for row in range(batch.num_rows):
                 if current != (current := batch["slice"][row].as_py()) and merger.held:
                     yield frequent()
-                merger.add(CountingFilter.unpacked(*(batch[x][row].as_py() for x in ("gaps", "remainders", "counts"))))
+                merger.add(CountingFilter.unpacked(bits, *(batch[x][row].as_py() for x in ("gaps", "remainders", "counts"))))
         if merger.held:
             yield frequent()
 
