@@ -1,6 +1,10 @@
 """Personal data and languages: models that are trained and then hold on texts they never saw."""
 
 import random
+import re
+import subprocess
+import sys
+import zlib
 from itertools import product
 
 import numpy as np
@@ -20,6 +24,39 @@ def test_known_patterns():
         ("phone", "+1 (555) 010-0000")]
 
 
+def plain_known(text):
+    """The patterns as plain regular expressions, searched from the left."""
+    patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+                "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+    digits = lambda found: [int(c) for c in found if c in "0123456789"]
+    checksum = lambda own: sum(sum(divmod(d * (1 + i % 2), 10)) for i, d in enumerate(reversed(own))) % 10
+    valid = {"email": lambda f: True, "ip": lambda f: all(int(p) <= 255 for p in f.split(".")),
+             "card": lambda f: 16 <= len(digits(f)) <= 19 and not checksum(digits(f)), "phone": lambda f: 8 <= len(digits(f)) <= 15}
+    return [(kind, *m.span()) for kind, pattern in patterns.items() for m in re.finditer(pattern, text) if valid[kind](m[0])]
+
+
+def test_known_patterns_match_a_plain_search():
+    rng = random.Random(9)
+    pieces = ["a", "b.c", "@", "@x.y", "a@b.c", "_d@e.f", ".", "-", "1", "25", "255", "256", "1.2.3.4", "0001", " ", "+", "+49 30 ", "4111 1111 1111 1111", "(", ")", "é", "%"]
+    for _ in range(30_000):
+        text = "".join(rng.choices(pieces, k=rng.randint(1, 14)))
+        assert personal.find_known(text) == plain_known(text), text
+
+
+def test_long_runs_take_linear_time():
+    code = ("import time\nfrom voltframe.llm.personal import find_known\n"
+            "for run in ('31415926535', '.', 'abc', '1.', 'a.', '+', '1 ', '@a', 'a@', '-', '+1'):\n"
+            "    for text in (run * (1_000_000 // len(run)) + '@', 'x@' + run * (1_000_000 // len(run)) + ' a@b.c'):\n"
+            "        start = time.process_time()\n        find_known(text)\n        assert time.process_time() - start < 2, run")
+    subprocess.run([sys.executable, "-c", code], timeout=120, check=True)
+
+
+def test_training_leaves_out_numbers_that_no_pattern_knows():
+    window = "0 4 4 0 0\ncall +1 555-010-0000 or 555-010-0001"
+    assert list(personal.examples(window)) == [(["call", "+1", "555-010-0000", "or"], [0, 4, 4, 0]), (["call", "555-010-0000", "or"], [0, 4, 0])]
+    assert list(personal.examples("4\n+1-555-010-0000"))[1] == (["555-010-0000"], [4])
+
+
 def test_best_labels_match_all_paths():
     field = personal.WordField({f: i for i, f in enumerate({f for fs in personal.features("a b 1 c@d".split()) for f in fs})}, 3)
     rng = np.random.default_rng(1)
@@ -57,6 +94,7 @@ def test_languages_of_unseen_and_mixed_texts(spark, table):
     odd = [(1000, None, "en"), (1001, "12 – 34 …", None), (1002, "", "de"), (None, say("en"), None)]
     root = table("documents", docs + odd, "doc_id bigint, text string, lang string")
     rows = {r.doc_id: r for r in language.document_languages(spark, root).collect()}
+    assert all(r.held_out == (i is not None and zlib.crc32(str(i).encode()) % 4 == 2) for i, r in rows.items())
     unseen = [i for i, _, _ in docs if rows[i].held_out]
     assert len(unseen) > 50 and all(rows[i].lang_pred == docs[i][2] for i in unseen)
     assert [rows[i].lang_pred for i in (1000, 1001, 1002, None)] == ["und", "und", "und", "en"]
@@ -73,3 +111,24 @@ def test_rare_languages_keep_all_their_training_texts(spark):
     model = language.train(spark.createDataFrame([(i, lang, say(lang)) for i, lang in docs], "doc_id bigint, lang string, text string"), 50)
     assert model.languages == ["de", "en"] and model.languages[model.usual] == "en"
     assert [x[0] for x in model.label([say(lang) for lang in ["de", "en"] * 50])] == ["de", "en"] * 50
+
+
+def test_letters_weigh_a_text_not_bytes(spark):
+    rng = random.Random(8)
+    say = lambda lang, n: " ".join(rng.choices(WORDS[lang].split(), k=n))
+    model = language.train(spark.createDataFrame([(i, lang, say(lang, 30)) for i, lang in enumerate(["en", "ru"] * 50)], "doc_id bigint, lang string, text string"))
+    main, score, _ = next(model.label([say("en", 30) + " " + say("ru", 18)]))
+    english = next(model.label([say("en", 30)]))
+    assert main == "en" and 0.5 < score < 0.75 and english[:2] == ("en", 1.0)
+
+
+def test_languages_without_labels_or_documents(spark, table):
+    schema = "doc_id bigint, text string, lang string"
+    rows = language.document_languages(spark, table("documents", [(i, t, None) for i, t in ODD_TEXTS], schema)).collect()
+    assert len(rows) == len(ODD_TEXTS) and {(r.lang_pred, r.score) for r in rows} == {("und", 0.0)}
+
+
+def test_no_documents(spark, table):
+    root = table("documents", [], "doc_id bigint, text string, lang string")
+    assert language.document_languages(spark, root).count() == 0
+    assert personal.personal_data(spark, root).count() == 0

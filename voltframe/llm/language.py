@@ -60,6 +60,8 @@ class Words:
         self.bounds = np.searchsorted(self.starts, offsets)
         self.scripts = np.maximum.reduceat(SCRIPT[np.where(letter, raw, 0)], self.starts) if len(self.starts) else np.zeros(0, np.uint8)
         self.raw, self.offsets, self.first_byte = raw, offsets, first_byte
+        before = np.cumsum(first_byte)
+        self.letters = before[self.ends - 1] - before[self.starts - 1]
 
     def totals(self, table: np.ndarray) -> np.ndarray:
         """Per word the sum over its trigrams, which reach one byte beyond either end."""
@@ -110,7 +112,7 @@ class LanguageModel:
         table = np.array([counts[x] for x in self.languages], np.float64).reshape(-1, BUCKETS).T + 0.5
         self.usual = self.languages.index(usual) if usual in counts else 0
         self.table = np.log(table / table.sum(axis=0)).astype(np.float32)
-        self.table -= self.table.max(axis=1, keepdims=True)
+        self.table -= self.table.max(axis=1, keepdims=True) if self.languages else 0
         share = np.array([scripts[x] / max(1, scripts[x].sum()) for x in self.languages]).reshape(-1, 9).T
         self.written = share >= SCRIPT_SHARE
         self.written[~self.written.any(axis=1)] = True
@@ -120,7 +122,6 @@ class LanguageModel:
         words = Words(texts)
         scores = words.totals(self.table) if self.languages else np.zeros((len(words.starts), 0))
         scores = np.where(self.written[words.scripts], scores, scores - 1000.0)
-        sizes = words.ends - words.starts
         for k in range(len(texts)):
             first, last = words.bounds[k], words.bounds[k + 1]
             if not self.languages or not has_letter(texts[k]):
@@ -130,7 +131,7 @@ class LanguageModel:
                 yield self.languages[self.usual], 0.0, []
                 continue
             path = best_path(scores[first:last])
-            weight = np.bincount(path, sizes[first:last], len(self.languages))
+            weight = np.bincount(path, words.letters[first:last], len(self.languages))
             main = int(weight.argmax())
             turns = [0, *(np.flatnonzero(path[1:] != path[:-1]) + 1), last - first]
             spans = [(self.languages[path[a]], *words.span(k, first + a, first + b - 1)) for a, b in zip(turns, turns[1:])]
@@ -190,8 +191,9 @@ def held_out(doc_id: Column) -> Column:
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """One row per document: its main language, learned from the documents that are not held out.
 
-    A text that is null or has no letter gets ``und`` and score 0. The score is the language's
-    share of the letters. Repeated rows are labelled each.
+    A text that is null or has no letter gets ``und`` and score 0, and so does every text if no
+    document has a language to learn. The score is the language's share of the letters. Repeated
+    rows are labelled each.
     """
     docs = read_table(spark, root, "documents").select("doc_id", "lang", "text")
     model = train(docs.where(~held_out(F.col("doc_id"))))

@@ -12,19 +12,27 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltframe.llm.frames import SPAN, add_from_text
+from voltframe.llm.frames import SPAN, add_from_text, stored
 from voltframe.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
+#: What stands before an @ sign, and the sign with what follows it.
+MAILBOX = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
+HOST = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
+#: These take linear time: they start only where a run of digits starts, and give none back.
 PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
-    "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
+    "ip": re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"),
+    "card": re.compile(r"[0-9](?:[\x20-]?[0-9])++"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
+#: A word with so many digits that no pattern labels may still be a number without its country code.
+UNSURE_DIGITS = 7
+CODE = re.compile(r"\+[0-9]{1,3}[-. ]?(?=\(?[0-9]{2,})")
 #: Windows in the table that the field learns from, chosen by a hash of their text.
 TRAINING_WINDOWS = 4_000
 #: Characters around a digit or @ sign whose words are labelled with it, and most words at once.
@@ -52,10 +60,27 @@ def _valid(kind: str, found: str) -> bool:
     return kind != "phone" or 8 <= len(digits) <= 15
 
 
+def _emails(text: str) -> Iterator[tuple[int, int]]:
+    """Addresses from left to right: each @ sign with a host takes all it can to its left.
+
+    A search from the left would try every start in a long run of letters again.
+    """
+    last = 0
+    for m in HOST.finditer(text):
+        before = text[max(last, text.rfind("@", last, m.start()) + 1):m.start()]
+        size = len(before) - len(before.rstrip(MAILBOX))
+        if size:
+            yield m.start() - size, m.end()
+            last = m.end()
+
+
 def find_known(text: str | None) -> list[tuple[str, int, int]]:
     """(kind, start, end) of what the patterns find, in code points, by kind and then by start."""
-    return [(kind, *m.span()) for kind in KINDS if text and (kind != "email" or "@" in text) and (kind != "phone" or "+" in text)
-            for m in PATTERNS[kind].finditer(text) if _valid(kind, m[0])]
+    if not text:
+        return []
+    found = [("email", *span) for span in _emails(text)] if "@" in text else []
+    return found + [(kind, *m.span()) for kind, pattern in PATTERNS.items() if kind != "phone" or "+" in text
+                    for m in pattern.finditer(text) if _valid(kind, m[0])]
 
 
 def shape(word: str) -> str:
@@ -170,33 +195,59 @@ def label_window(text: str, words: list[tuple[int, int]], known: list[tuple[str,
     return [next((KINDS.index(k) + 1 for k, a, b in known if a < end and start < b), 0) for start, end in words]
 
 
-def _training_windows():
-    def work(texts):
-        rows = []
-        for text in texts:
-            known = find_known(text) if text else []
-            rows.append([f"{' '.join(map(str, label_window(text, w, known)))}\n" + " ".join(text[a:b] for a, b in w) for w in windows(text)])
-        return [rows]
-    return work
+def _labelled_windows(text: str | None) -> Iterator[tuple[bool, str]]:
+    """Whether a window of the text has personal data, and its labels and words as two lines."""
+    known = find_known(text)
+    for words in windows(text):
+        labels = label_window(text, words, known)
+        yield any(labels), " ".join(map(str, labels)) + "\n" + " ".join(text[a:b] for a, b in words)
+
+
+def training_windows(docs: DataFrame, count: int) -> list[str]:
+    """``count`` distinct windows of ``docs``, half of them with personal data, those with the smallest hashes.
+
+    One scan: each task keeps its own smallest ones, and these are stored.
+    """
+    half = count // 2
+
+    def smallest(found: dict[str, int]) -> dict[str, int]:
+        return dict(sorted(found.items(), key=lambda x: (x[1], x[0]))[:half])
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best: dict[bool, dict[str, int]] = {True: {}, False: {}}
+        for batch in batches:
+            for text in batch.column(0):
+                for personal, window in _labelled_windows(text.as_py()):
+                    best[personal][window] = xxhash.xxh64_intdigest(window.encode("utf-8", "replace")) >> 1
+                for personal, found in best.items():
+                    if len(found) > 4 * half:
+                        best[personal] = smallest(found)
+        for personal, found in best.items():
+            rows = smallest(found)
+            yield pa.RecordBatch.from_arrays([pa.array([personal] * len(rows), pa.bool_()), pa.array(list(rows), pa.string()), pa.array(list(rows.values()), pa.int64())], names=["personal", "found", "hash"])
+
+    rows = stored(docs.select("text").mapInArrow(choose, "personal boolean, found string, hash bigint"), "training-windows").distinct()
+    return [r.found for part in ("personal", "not personal") for r in rows.where(part).orderBy("hash", "found").limit(half).collect()]
+
+
+def examples(window: str) -> Iterator[tuple[list[str], list[int]]]:
+    """The words of a training window and their labels, and a copy whose phone numbers lack the country code.
+
+    Words that may be such numbers themselves, though no pattern labels them, are left out.
+    """
+    own, _, text = window.partition("\n")
+    pairs = [(w, int(x)) for w, x in zip(text.split(" "), own.split()) if x != "0" or sum(map(str.isdigit, w)) < UNSURE_DIGITS]
+    phone = KINDS.index("phone") + 1
+    without = [(CODE.sub("", w), x) if x == phone else (w, x) for w, x in pairs]
+    without = [(w, x) for w, x in without if not (x == phone and w.startswith("+"))]
+    for found in ([pairs] if without == pairs else [pairs, without]):
+        if found:
+            yield [w for w, _ in found], [x for _, x in found]
 
 
 def train(docs: DataFrame, count: int = TRAINING_WINDOWS) -> WordField:
     """Fit the field on ``count`` distinct windows of ``docs``, half of them with personal data."""
-    rows = add_from_text(docs, _training_windows, {"found": "array<string>"}, []).select(F.explode("found").alias("found")).distinct()
-    personal = F.col("found").rlike("^[0-9 ]*[1-9]")
-    taken = [r.found for part in (personal, ~personal)
-             for r in rows.where(part).orderBy(F.xxhash64("found"), "found").limit(count // 2).collect()]
-    sentences, labels = [], []
-    for row in taken:
-        own, _, words = row.partition("\n")
-        own, words = [int(x) for x in own.split()], words.split(" ")
-        sentences.append(words)
-        labels.append(own)
-        if any(w.startswith("+") and x == 4 for w, x in zip(words, own)):  # the same numbers without country code
-            left = [(w, x) for w, x in zip(words, own) if not (w.startswith("+") and x == 4)]
-            sentences.append([w for w, _ in left])
-            labels.append([x for _, x in left])
-    usable = [(s, x) for s, x in zip(sentences, labels) if s and len(s) == len(x)]
+    usable = [example for window in training_windows(docs, count) for example in examples(window)]
     seen = Counter(f for s, _ in usable for fs in features(s) for f in fs)
     field = WordField({f: i for i, f in enumerate(f for f, n in seen.items() if n > 1)}, len(KINDS) + 1)
     if usable:
