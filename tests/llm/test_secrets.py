@@ -1,6 +1,7 @@
 import hashlib
 import math
 import random
+import re
 import string
 import subprocess
 import sys
@@ -55,6 +56,32 @@ def test_names_of_words_and_numbers_are_allowed():
         assert secrets.find_secrets(text) == [], text
 
 
+def plain_base(text):
+    """The base patterns as plain regular expressions."""
+    assign = r"""(?:(?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    found = [("assign", *m.span()) for m in re.finditer(assign, text, re.A) if len(m[1]) >= 6]
+    found += [("access", *m.span()) for m in re.finditer(r"AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
+    found += [("hex", *m.span()) for m in re.finditer(r"[0-9a-f]+", text) if len(m[0]) >= 24]
+    return sorted(found, key=lambda x: (x[1], secrets.KINDS.index(x[0])))
+
+
+def test_known_patterns_match_a_plain_search():
+    rng = random.Random(4)
+    pieces = ["password", "Token", "api_key", "APIKEY", '"', "'", " ", ":", "=", "abc", "a1" * 12, "f" * 23, "AKIA", "Q" * 16, "x/y+z", "é", "\n", "secret"]
+    for _ in range(20_000):
+        text = "".join(rng.choices(pieces, k=rng.randint(1, 10)))
+        assert [x for x in secrets.find_secrets(text) if x[0] != "entropy"] == plain_base(text), text
+
+
+def test_addresses_data_and_checksums_are_allowed():
+    for text in (f"see https://example.com/watch/{RANDOM_KEY}/page now", f"src='data:image/png;base64,{RANDOM_KEY}/+{RANDOM_KEY}=='",
+                 f"integrity=sha512-{RANDOM_KEY}{RANDOM_KEY}==", "call _ZN5boost10filesystem4pathC1ERKS1_ then"):
+        assert secrets.find_secrets(text) == [], text
+    kinds = lambda text: [k for k, _, _ in secrets.find_secrets(text)]
+    assert kinds(f"https://example.com/a {RANDOM_KEY} https://example.com/b") == ["entropy"]
+    assert kinds(f"https://example.com/a?key={RANDOM_KEY}") == ["entropy"]
+
+
 def test_long_rulers_and_compounds_take_linear_time():
     code = ("from voltframe.llm.secrets import find_secrets\n"
             "for text in ('-' * 10000 + '2019', '-ab' * 10000 + '-2019', 'ab' * 10000 + 'AB', 'Abc' * 10000 + '-2019'):\n"

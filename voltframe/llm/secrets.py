@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
+from itertools import islice, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,12 @@ CUT = re.compile(r"(?<![0-9A-Za-z])[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA
 PLAIN = re.compile(r"[A-Z]*[a-z]*[0-9]*|[A-Z]?[a-z]{2,}(?:[A-Z][a-z]{2,})*[0-9]*")
 JOINED = re.compile(r"([A-Za-z]{12,})[0-9]*")
 
+#: Random-looking text that is no secret by what stands around it: paths of web addresses, embedded
+#: data, checksums, and the names that compilers make.
+HARMLESS = re.compile(
+    r"""[Hh][Tt][Tt][Pp][Ss]?://[^\s?#"'<>]+|data:[A-Za-z0-9.+/;=-]*?base64,[A-Za-z0-9+/=_-]+"""
+    r"""|(?:[Ss][Hh][Aa]-?(?:1|224|256|384|512)|[Mm][Dd]5)[-:=][A-Za-z0-9+/=_-]+|(?<![A-Za-z0-9])_{1,3}Z[A-Z]*[0-9]+[A-Za-z][A-Za-z0-9_]*""")
+
 
 def is_plain(part: str) -> bool:
     """Whether ``part`` is a number, a word or joined words, with digits at the end only."""
@@ -81,6 +88,20 @@ def dense_windows(text: str, least: float, size: int = WINDOW) -> Iterator[tuple
         yield start, end
 
 
+def outside_harmless(text: str, spans: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """The random-looking ``spans``, given by start, without what ``HARMLESS`` covers; a part that is left must look random too."""
+    allowed = [m.span() for m in HARMLESS.finditer(text)]
+    at = 0
+    for start, end in spans:
+        while at < len(allowed) and allowed[at][1] <= start:
+            at += 1
+        inside = list(takewhile(lambda span: span[0] < end, islice(allowed, at, None)))
+        edges = [start, *(x for span in inside for x in span), end]
+        for a, b in zip(edges[::2], edges[1::2]):
+            if not inside or b - a >= WINDOW and is_random(text[a:b]):
+                yield a, b
+
+
 def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     """(kind, start, end) in code points, sorted by start and then in the order of ``KINDS``."""
     if not text:
@@ -88,7 +109,8 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     found = [("assign", *m.span()) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 6]
     found += [("access", *m.span()) for m in ACCESS.finditer(text) if m.end() - m.start() >= 20]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
-    found += [("entropy", *m.span()) for m in CANDIDATE.finditer(text) if is_random(m[0])]
+    random = [m.span() for m in CANDIDATE.finditer(text) if is_random(m[0])]
+    found += [("entropy", *span) for span in (outside_harmless(text, random) if random else [])]
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 
 
