@@ -108,3 +108,25 @@ def test_fetch_retries_until_success(spark):
     assert out[1].http_status == 200 and out[1].attempts == 2
     assert json.loads(out[1].body)["echo"]["StartDate"] == "2024-04-01"
     assert "StartDate" not in json.loads(out[2].body)["echo"]
+
+
+def test_bodies_that_are_not_json_are_rejected(spark):
+    bodies = {'{"Items": []}': True, ' {"Items": [], "Items": []}\n': True, '{"Items": []}]': False, '{"Items": []}] oops': False,
+              '{"Items": [NaN]}': False, "{'Items': []}": False, '{"Items": []},0]': False, '{"Items": []} {}': False, "": False, "5": True}
+    rows = spark.createDataFrame(list(bodies.items()), "body string, expected boolean")
+    assert [r.body for r in rows.where(FL.is_json("body") != rows.expected).collect()] == []
+    assert FL.records(rows, "hourly").count() == 0
+
+
+def test_requests_with_trailing_text_and_hidden_objects(spark):
+    # Made-up scoring requests: text after the array, text that holds an object, and repeated keys.
+    good = json.dumps(record())
+    twice = good[:-1] + ', "extra": 1, "extra": 2}'
+    hidden = json.dumps(good)
+    bodies = [f"[{good}]]", f"[{good}] x", f"[{good},0],0]", f"[{good},{hidden}]", f"[{twice},{hidden},null,[1]]", f"[{twice}]", good, hidden, None]
+    requests = spark.createDataFrame(list(enumerate(bodies)), "request_id long, body string")
+    got = {(r.request_id, r.position): r.reason for r in request_records(requests, ["request_id"]).collect()}
+    assert got == {(0, None): "body", (1, None): "body", (2, None): "body", (3, 0): None, (3, 1): "record", (4, 0): None, (4, 1): "record",
+                   (4, 2): "record", (4, 3): "record", (5, 0): None, (6, None): "body", (7, None): "body", (8, None): "body"}
+    stats = [tuple(r)[1:] for r in request_stats(requests, ["request_id"]).orderBy("request_id").collect()]
+    assert stats == [(1, 0, 0)] * 3 + [(0, 2, 1), (0, 4, 3), (0, 1, 0)] + [(1, 0, 0)] * 3

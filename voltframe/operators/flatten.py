@@ -27,15 +27,19 @@ ENTITY_ARRAYS = {
 }
 
 
+#: Options under which Spark's parser takes standard JSON only.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def is_json(body: str | Column = "body") -> Column:
     """True when the whole text is one JSON document.
 
-    Wrapped in brackets it must parse as an array of one element: single quotes, trailing text and
-    a second document are rejected, repeated keys are not.
+    The parser ignores what follows a complete array. So the text must parse as the only element
+    of an array, and as the first of two: text that closes the array early fails one of these.
     """
     c = F.col(body) if isinstance(body, str) else body
-    wrapped = F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
-    return F.coalesce(F.size(wrapped) == 1, F.lit(False))
+    size = lambda end: F.size(F.from_json(F.concat(F.lit("["), c, F.lit(end)), "array<string>", STRICT_JSON))
+    return F.coalesce((size("]") == 1) & (size(",0]") == 2), F.lit(False))
 
 
 def items_schema(endpoint: str) -> str:

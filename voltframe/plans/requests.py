@@ -12,17 +12,21 @@ position, validity and the first failing check:
 ``missing:NAME``   a feature is absent or null
 ``type:NAME``      a feature is neither a number nor numeric text
 
-Parsing is done by Spark's JSON functions on the executors; an element is
-parsed once into a map of field texts.
+Parsing is done by Spark's JSON functions on the executors; a body is parsed
+once into maps of field texts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import json
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType
 
 from voltframe.functions.numbers import DECIMAL_PATTERN
-from voltframe.operators.flatten import is_json
+from voltframe.operators.flatten import STRICT_JSON, is_json
 from voltframe.plans.sqlparts import DECIMAL_RE_SQL
 from voltframe.schema import FEATURES, MARKET
 from voltframe.sources.tables import read_table
@@ -51,47 +55,45 @@ def map_reason(m):
     return reason
 
 
-def is_json_array(body: str):
-    """Whether the whole text is one JSON array."""
-    return is_json(body) & F.coalesce(F.json_array_length(body).isNotNull(), F.lit(False))
+@F.pandas_udf(ArrayType(BooleanType()))
+def _objects(bodies: pd.Series) -> pd.Series:
+    """Which elements of a JSON array are objects."""
+    return bodies.map(lambda body: None if body is None else [isinstance(x, dict) for x in json.loads(body)])
 
 
-def elements(body: str):
-    """The array's elements as JSON text, null for those that are no object.
+def record_maps(body: str) -> Column:
+    """The elements of a JSON array as maps of field texts, null for those that are no object.
 
-    A plain parse would unwrap an element that is text, and text can hold an object. So the kind
-    of each element comes from a parse that keeps it. That parse takes no repeated keys; in a body
-    with any, the elements are taken as they are.
+    NULL if the body as a whole is no JSON array. One parse gives the maps if all elements are
+    objects. The parser rejects other arrays, and would take text that holds an object for one; for
+    these few bodies the kinds of the elements are looked up first.
     """
-    texts = F.from_json(body, "array<string>")
-    kinds = F.transform(F.from_json(body, "array<variant>"), F.schema_of_variant)
-    objects = F.zip_with(texts, kinds, lambda text, kind: F.when(kind.startswith("OBJECT"), text))
-    return F.coalesce(objects, texts)
+    maps = F.from_json(body, f"array<{RECORD_SCHEMA}>", STRICT_JSON)
+    is_array = F.col(body).rlike(r"^[ \t\r\n]*\[") & is_json(body)
+    kinds = _objects(F.when(is_array & maps.isNull(), F.col(body)))
+    mixed = F.zip_with(F.from_json(body, "array<string>", STRICT_JSON), kinds,
+                       lambda text, is_object: F.when(is_object, F.from_json(text, RECORD_SCHEMA)))
+    return F.when(is_array, F.coalesce(maps, mixed))
 
 
 def request_stats(requests: DataFrame, keep: list[str]) -> DataFrame:
     """Per request, without exploding: ``bad_body`` (1 if not a JSON array), ``records``
     (array elements) and ``invalid`` (elements failing a record check)."""
-    is_array = is_json_array("body")
-    elems = F.when(is_array, elements("body")).otherwise(F.array().cast("array<string>"))
-    invalid = F.aggregate(
-        F.transform(elems, lambda e: map_reason(F.from_json(e, RECORD_SCHEMA)).isNotNull().cast("long")),
-        F.lit(0).cast("long"), lambda a, b: a + b)
-    return requests.select(*keep, (~is_array).cast("long").alias("bad_body"),
-                           F.when(is_array, F.size(elems)).otherwise(0).cast("long").alias("records"),
-                           F.when(is_array, invalid).otherwise(0).cast("long").alias("invalid"))
+    parsed = requests.select(*keep, record_maps("body").alias("_maps"))
+    count = lambda items: F.coalesce(F.size(items), F.lit(0)).cast("long")
+    is_array = F.col("_maps").isNotNull()
+    return parsed.select(*keep, (~is_array).cast("long").alias("bad_body"),
+                         F.when(is_array, count("_maps")).otherwise(0).alias("records"),
+                         F.when(is_array, count(F.filter("_maps", lambda m: map_reason(m).isNotNull()))).otherwise(0).alias("invalid"))
 
 
 def request_records(requests: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per record: ``position``, ``valid``, ``reason``, ``Date`` and the typed features."""
     keep = keep or ["request_id", MARKET]
-    is_array = is_json_array("body")
-    elems = requests.select(*keep, is_array.alias("_ok"),
-                            F.posexplode_outer(F.when(is_array, elements("body"))).alias("position", "_e"))
+    parsed = requests.select(*keep, record_maps("body").alias("_maps"))
+    parsed = parsed.select(*keep, F.col("_maps").isNotNull().alias("_ok"), F.posexplode_outer("_maps").alias("position", "_m"))
     # A body that is a JSON array with no element gives no record.
-    elems = elems.where(~F.col("_ok") | F.col("position").isNotNull())
-    m = F.from_json(F.col("_e"), RECORD_SCHEMA)
-    parsed = elems.select(*keep, "_ok", "position", m.alias("_m"))
+    parsed = parsed.where(~F.col("_ok") | F.col("position").isNotNull())
     reason = F.when(~F.col("_ok"), F.lit("body")).otherwise(map_reason(F.col("_m")))
     out = parsed.select(*keep, F.col("position").cast("int").alias("position"), reason.alias("reason"),
                         map_day(F.col("_m")).alias("_day"), *[F.col("_m")[f].alias(f"_{f}") for f in FEATURES])
