@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from voltframe.plans import cycle
 from voltframe.plans.raw_files import discover_json_files, load_json_folder
-from voltframe.plans.training import GbtParams
+from voltframe.operators.boosting import GbtParams
 from voltframe.schema import FEATURE_TABLE_VALUES, FEATURES, TARGET
 
 QUICK = GbtParams(n_estimators=3, max_depth=2)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from data_folder import data_dir
 from sqlcheck import assert_same_rows
-from voltframe.plans import series_jobs, training
+from voltframe.plans import market_models, series_jobs, training
 from voltframe.plans.monitoring import MONITOR_REPORT_SQL
 from voltframe.plans.requests import REQUEST_COUNTS_SQL
 from voltframe.streaming import series as stream_series
@@ -27,7 +27,7 @@ def test_fit_beats_the_mean_and_round_trips(spark, sf01):
     stats = fitted.agg(F.avg((F.col("label") - F.col("prediction")) ** 2).alias("mse"),
                        F.var_pop("label").alias("var")).first()
     assert stats.mse < stats.var
-    work = training._work(spark, sf01)
+    work = training.work_folder(spark, sf01)
     model = PipelineModel.load(f"{work}/models/fit_price_model")
     split = training._split_data(spark, sf01).where("split = 'train'")
     again = training.score(model, split, ["market_id", "Date"]).withColumnRenamed("prediction", "p2")
@@ -101,7 +101,7 @@ def test_incremental_refresh_is_idempotent(spark, sf01):
 
 
 def test_tuning_scores_every_candidate_on_five_folds(spark, sf01):
-    scores = training.tune_price_model(spark, sf01)
+    scores = market_models.tune_price_model(spark, sf01)
     folds = {(r.market_id, r.candidate_id): r["count"] for r in scores.groupBy("market_id", "candidate_id").count().collect()}
     assert folds and set(folds.values()) == {5}
     assert {c for _, c in folds} == set(training.TUNING_SUBSET)

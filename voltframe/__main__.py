@@ -17,6 +17,7 @@ from voltframe.plans import (
     entities,
     extract,
     features,
+    market_models,
     monitoring,
     quality,
     raw_files,
@@ -33,7 +34,7 @@ from voltframe.streaming import series as stream_series
 from voltframe.streaming import serving as stream_serving
 
 MODULES = (features, series_jobs, quality, analytics, extract, refresh, raw_files, entities, requests,
-           sampling_jobs, tuning_records, monitoring, training, cycle, scoring, stream_series, stream_serving)
+           sampling_jobs, tuning_records, monitoring, training, market_models, cycle, scoring, stream_series, stream_serving)
 
 
 def find_job(name: str):

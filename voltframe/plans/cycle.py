@@ -1,19 +1,17 @@
 """The price model over time: the whole cycle from training to monitoring, and a walk-forward test.
 
-Both jobs work per market. The number of fits grows with the markets, and each fit is a series of
-distributed jobs, so markets and folds are fitted a few at a time.
+Both jobs work on all markets at once.
 """
 
 from __future__ import annotations
 
-import logging
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from voltframe.plans import training
+from voltframe.operators.boosting import GbtParams
+from voltframe.plans import market_models, training
 from voltframe.plans.features import feature_snapshot
 from voltframe.plans.monitoring import pair_predictions, report
 from voltframe.plans.sampling_jobs import draw
@@ -21,42 +19,25 @@ from voltframe.plans.scoring import append_predictions
 from voltframe.schema import DATE, FEATURES, MARKET, PREDICTION, TARGET
 from voltframe.session import root_tag, shared_path
 
-log = logging.getLogger(__name__)
-
-MIN_TRAINING_ROWS = 5
 BLOCKS = 6
 
 
-def trainable_markets(features: DataFrame) -> list[str]:
-    """Markets with enough training rows for five folds; the others are named in a warning."""
-    labelled = F.count_if(F.col(TARGET).isNotNull())
-    training_rows = labelled - F.ceil(labelled * 3 / F.lit(10))
-    markets = features.groupBy(MARKET).agg(training_rows.alias("rows")).orderBy(MARKET).collect()
-    skipped = [r[MARKET] for r in markets if r["rows"] < MIN_TRAINING_ROWS]
-    if skipped:
-        log.warning("too few training rows, skipped: %s", ", ".join(map(str, skipped)))
-    return [r[MARKET] for r in markets if r["rows"] >= MIN_TRAINING_ROWS]
-
-
-def run_cycle(spark: SparkSession, features: DataFrame, folder: str,
-              grid_ids=training.TUNING_SUBSET) -> DataFrame:
+def run_cycle(spark: SparkSession, features: DataFrame, folder: str, grid_ids=None) -> DataFrame:
     """Train each market, serve its best run on a drawn test set, and monitor what was served.
 
     ``folder`` holds the runs table, the models and the prediction log; runs that it already has
     compete with the new ones. Serving loads the saved models, and the report reads the stored log.
     """
-    markets = trainable_markets(features)
+    features = market_models.trainable(features)
     schema = f"{MARKET} string, run_id string, logged bigint, pairs bigint, rmse double, r2 double"
-    if not markets:
+    if features.isEmpty():
         return spark.createDataFrame([], schema)
-    with ThreadPoolExecutor(max_workers=training.MARKET_PARALLELISM) as pool:
-        list(pool.map(lambda m: training.train_and_log(
-            spark, features, folder, f"spot_price_gbt_{m.lower()}", m, grid_ids), markets))
-    models = training.saved_models(spark.read.schema(training.RUN_SCHEMA).parquet(f"{folder}/runs"))
+    market_models.train_markets(features, folder, grid_ids)
+    models = market_models.saved_models(spark.read.schema(training.RUN_SCHEMA).parquet(f"{folder}/runs"))
 
-    test_set = draw(features.where(F.col(MARKET).isin(markets)))
+    test_set = draw(features)
     call = F.xxhash64(F.lit(uuid.uuid4().hex))
-    scored = training.score_to_table(
+    scored = market_models.score_to_table(
         models, test_set, [MARKET, DATE, *FEATURES],
         lambda s: s.select(F.col(DATE).cast("timestamp_ntz").alias("prediction_date"), MARKET, *FEATURES,
                            F.col("prediction").alias(PREDICTION), "run_id", call.alias("request_id")),
@@ -73,7 +54,7 @@ def run_cycle(spark: SparkSession, features: DataFrame, folder: str,
 def train_serve_monitor(spark: SparkSession, root: str) -> DataFrame:
     """The whole model cycle of every market, from an empty runs table and an empty prediction log."""
     return run_cycle(spark, feature_snapshot(spark, root),
-                     shared_path(spark, root_tag(root), "cycles", uuid.uuid4().hex))
+                     shared_path(spark, root_tag(root), "cycles", uuid.uuid4().hex), training.TUNING_SUBSET)
 
 
 def day_blocks(features: DataFrame) -> DataFrame:
@@ -85,7 +66,7 @@ def day_blocks(features: DataFrame) -> DataFrame:
 
 
 def backtest(spark: SparkSession, features: DataFrame, folder: str,
-             params: training.GbtParams = training.GbtParams()) -> DataFrame:
+             params: GbtParams = GbtParams()) -> DataFrame:
     """Predict each block of days with a model that has seen the earlier blocks only.
 
     Every test day's actual and predicted price is stored at ``folder/predictions``. Returns, per
@@ -97,21 +78,8 @@ def backtest(spark: SparkSession, features: DataFrame, folder: str,
     past = sizes.select(MARKET, F.col("block").alias("fold"), F.sum("rows").over(earlier).alias("train_rows"),
                         (F.sum("total").over(earlier) / F.sum("rows").over(earlier)).alias("mean_price")) \
         .where(F.col("train_rows") > 0)
-    folds = [(r[MARKET], r["fold"]) for r in past.select(MARKET, "fold").orderBy(MARKET, "fold").collect()]
-
-    def predicted(market_fold):
-        market, fold = market_fold
-        rows = blocks.where(F.col(MARKET) == market)
-        model = training.fit(rows.where(F.col("block") < fold), params)
-        return training.score(model, rows.where(F.col("block") == fold), [MARKET, DATE, F.col("block").alias("fold"), TARGET])
-
     schema = f"{MARKET} string, {DATE} date, fold int, actual double, prediction double"
-    with ThreadPoolExecutor(max_workers=training.MARKET_PARALLELISM) as pool:
-        parts = list(pool.map(predicted, folds))
-    out = spark.createDataFrame([], schema)
-    for part in parts:
-        out = out.union(part)
-    out.write.mode("overwrite").parquet(f"{folder}/predictions")
+    market_models.predict_blocks(blocks, params).write.mode("overwrite").parquet(f"{folder}/predictions")
 
     tested = spark.read.schema(schema).parquet(f"{folder}/predictions").join(past, [MARKET, "fold"])
     error = lambda guess: F.sqrt(F.avg((F.col("actual") - F.col(guess)) ** 2))

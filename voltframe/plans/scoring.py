@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from voltframe.plans.features import feature_snapshot
 from voltframe.plans.requests import validate
 from voltframe.plans.sampling_jobs import select_batch_from, stored_test_set
-from voltframe.plans.training import best_models, require_runs, score_to_table
+from voltframe.plans.market_models import best_models, require_models, score_to_table
 from voltframe.schema import DATE, FEATURES, MARKET, PREDICTION
 from voltframe.session import root_tag, shared_path
 from voltframe.sources.tables import read_table
@@ -42,8 +42,8 @@ def score_batch(spark: SparkSession, root: str, batch: int = 1, market: str | No
               f"{PREDICTION} double, run_id string, request_id bigint")
     if rows.isEmpty():
         return spark.createDataFrame([], schema)
-    models = best_models(spark, root, feature_snapshot(spark, root))
-    require_runs(models, rows)
+    models = best_models(spark, root, lambda: feature_snapshot(spark, root))
+    require_models(models, rows)
     request_id = F.xxhash64(F.lit(f"batch:{batch}:{market or '*'}"))
     scored = score_to_table(
         models, rows, [MARKET, DATE, *FEATURES],
@@ -55,8 +55,12 @@ def score_batch(spark: SparkSession, root: str, batch: int = 1, market: str | No
 
 
 def score_records(models, records: DataFrame, path: str) -> DataFrame:
-    """Score valid request records with their market's model; stored at ``path``."""
+    """Score valid request records with their market's model; stored at ``path``.
+
+    A valid record of a market without a usable run is an error.
+    """
     valid = records.where("valid")
+    require_models(models, valid)
     return score_to_table(
         models, valid, ["request_id", "position", MARKET, DATE, *FEATURES],
         lambda s: s.select("request_id", "position", MARKET,
@@ -70,7 +74,7 @@ def score_requests_batch(spark: SparkSession, root: str) -> DataFrame:
     tag = root_tag(root)
     records = validate(read_table(spark, root, "scoring_requests"),
                        shared_path(spark, tag, "request_records"))
-    models = best_models(spark, root, feature_snapshot(spark, root))
+    models = best_models(spark, root, lambda: feature_snapshot(spark, root))
     out = score_records(models, records, shared_path(spark, tag, "request_predictions"))
     append_predictions(out, prediction_log_path(spark, root))
     return out.select("request_id", "position", MARKET, "prediction_date", "run_id", PREDICTION)

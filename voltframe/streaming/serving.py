@@ -21,7 +21,7 @@ from voltframe.plans.features import feature_snapshot
 from voltframe.plans.monitoring import pair_predictions
 from voltframe.plans.requests import request_records, request_stats
 from voltframe.plans.scoring import append_predictions, prediction_log_path, score_records
-from voltframe.plans.training import best_models
+from voltframe.plans.market_models import best_models
 from voltframe.schema import MARKET, PREDICTION
 from voltframe.session import root_tag, shared_path
 from voltframe.streaming.runner import drain, read_batches, read_or_empty, table_stream, write_batch
@@ -58,7 +58,7 @@ def stream_score_requests(spark: SparkSession, root: str) -> DataFrame:
     """Drain ``scoring_requests`` as a stream: validate, score with the best runs, log."""
     base = shared_path(spark, root_tag(root), "streams", "score_requests")
     scored_folder, rejects_folder = f"{base}/scored", f"{base}/rejects"
-    models = best_models(spark, root, feature_snapshot(spark, root))
+    models = best_models(spark, root, lambda: feature_snapshot(spark, root))
     log = prediction_log_path(spark, root) + "_stream"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
