@@ -105,8 +105,12 @@ def _feature_of(specs) -> F.Column:
     return expr
 
 
-def feature_long_rows(hourly: DataFrame, daily: DataFrame, specs=PRICE_FEATURES) -> DataFrame:
-    """Long rows ``(market_id, Date, feature, value)``, one per series and day."""
+def feature_long_rows(hourly: DataFrame, daily: DataFrame, specs=PRICE_FEATURES, keys=(MARKET, DATE)) -> DataFrame:
+    """Long rows ``(market_id, Date, feature, value)``, one per series and day.
+
+    ``keys`` may name further columns that set apart several states of the same day.
+    """
+    series = [*keys, METRIC, VARIANT, ENTITY]
     hourly_specs = [s for s in specs if s.reducer in HOURLY_REDUCERS]
     system_specs = [s for s in hourly_specs if s.reducer in ("sum", "fixed_mean")]
     plant_specs = [s for s in hourly_specs if s.reducer in ("plant_total", "plant_mean")]
@@ -120,14 +124,14 @@ def feature_long_rows(hourly: DataFrame, daily: DataFrame, specs=PRICE_FEATURES)
         total = present_sum()
         value = F.when(feature.isin(fixed), total / F.lit(float(HOURS_PER_DAY))).otherwise(total) \
             if fixed else total
-        cur = latest_values(rows, {"value": value})
-        parts.append(cur.select(MARKET, DATE, feature.alias("feature"), "value"))
+        cur = latest_values(rows, {"value": value}, series)
+        parts.append(cur.select(*keys, feature.alias("feature"), "value"))
 
     if plant_specs:
         rows = hourly.where(_series_filter(plant_specs) & (F.col(ENTITY) != SYSTEM_ENTITY))
-        cur = latest_values(rows, {c: present(c) for c in hour_columns()})
+        cur = latest_values(rows, {c: present(c) for c in hour_columns()}, series)
         slots = [F.sum(c).alias(f"_t{i}") for i, c in enumerate(hour_columns())]
-        per_day = cur.groupBy(MARKET, DATE, METRIC, VARIANT).agg(
+        per_day = cur.groupBy(*keys, METRIC, VARIANT).agg(
             F.sum(present_sum()).alias("_total"), *slots)
         tcols = [f"_t{i}" for i in range(HOURS_PER_DAY)]
         filled = sum((F.col(t).isNotNull().cast("int") for t in tcols[1:]),
@@ -138,12 +142,12 @@ def feature_long_rows(hourly: DataFrame, daily: DataFrame, specs=PRICE_FEATURES)
         feature = _feature_of(plant_specs)
         value = F.when(feature.isin(means), F.when(filled > 0, tsum / filled)) \
             .otherwise(F.col("_total")) if means else F.col("_total")
-        parts.append(per_day.select(MARKET, DATE, feature.alias("feature"), value.alias("value")))
+        parts.append(per_day.select(*keys, feature.alias("feature"), value.alias("value")))
 
     if daily_specs:
         rows = daily.where(_series_filter(daily_specs) & (F.col(ENTITY) == SYSTEM_ENTITY))
-        cur = latest_values(rows, {"value": parse_decimal("Value")})
-        parts.append(cur.select(MARKET, DATE, _feature_of(daily_specs).alias("feature"), "value"))
+        cur = latest_values(rows, {"value": parse_decimal("Value")}, series)
+        parts.append(cur.select(*keys, _feature_of(daily_specs).alias("feature"), "value"))
 
     out = parts[0]
     for p in parts[1:]:
@@ -151,13 +155,13 @@ def feature_long_rows(hourly: DataFrame, daily: DataFrame, specs=PRICE_FEATURES)
     return out
 
 
-def spread_features(long_rows: DataFrame, specs=PRICE_FEATURES) -> DataFrame:
+def spread_features(long_rows: DataFrame, specs=PRICE_FEATURES, keys=(MARKET, DATE)) -> DataFrame:
     """One row per (market_id, Date); a column per feature; fails on repeated or NULL dates."""
     aggs, counts = [], []
     for s in specs:
         aggs.append(F.max(F.when(F.col("feature") == s.name, F.col("value"))).alias(s.name))
         counts.append(F.count_if(F.col("feature") == s.name).alias(f"_n_{s.name}"))
-    wide = long_rows.groupBy(MARKET, DATE).agg(*aggs, *counts)
+    wide = long_rows.groupBy(*keys).agg(*aggs, *counts)
     repeated = F.greatest(*[F.col(f"_n_{s.name}") for s in specs]) > 1 if len(specs) > 1 \
         else F.col(f"_n_{specs[0].name}") > 1
     checked = wide.where(
@@ -172,12 +176,37 @@ def spread_features(long_rows: DataFrame, specs=PRICE_FEATURES) -> DataFrame:
         if s.fill is not None:
             c = F.coalesce(c, F.lit(float(s.fill)))
         cols.append(c.cast("double").alias(s.name))
-    return checked.select(MARKET, DATE, *cols)
+    return checked.select(*keys, *cols)
 
 
-def build_features(hourly: DataFrame, daily: DataFrame, specs=PRICE_FEATURES) -> DataFrame:
+def build_features(hourly: DataFrame, daily: DataFrame, specs=PRICE_FEATURES, keys=(MARKET, DATE)) -> DataFrame:
     """The feature table for ``specs`` from raw hourly and daily series."""
-    return spread_features(feature_long_rows(hourly, daily, specs), specs)
+    return spread_features(feature_long_rows(hourly, daily, specs, keys), specs, keys)
+
+
+def features_as_known(moments: DataFrame, hourly: DataFrame, daily: DataFrame, at: str, specs=PRICE_FEATURES) -> DataFrame:
+    """The feature rows of each market and day of ``moments`` as they were known at the time ``at``.
+
+    Only source rows loaded by then count. A day changes when something is loaded, not when it is
+    asked for, so each time is first mapped to the last load before it, and every such state is
+    built once, however often it is asked for. Moments before the first load give no row.
+    """
+    moments = moments.select(MARKET, DATE, at).distinct()
+    days = moments.select(MARKET, DATE).distinct()
+    hourly = hourly.where(_series_filter([s for s in specs if s.reducer in HOURLY_REDUCERS])).join(days, [MARKET, DATE], "left_semi")
+    daily = daily.where(_series_filter([s for s in specs if s.reducer == "daily"])).join(days, [MARKET, DATE], "left_semi")
+    loads = hourly.select(MARKET, DATE, LOADED_AT).union(daily.select(MARKET, DATE, LOADED_AT)).distinct()
+    last = moments.join(loads, [MARKET, DATE]).where(F.col(LOADED_AT) <= F.col(at)).groupBy(MARKET, DATE, at).agg(F.max(LOADED_AT).alias("_state"))
+    states = last.select(MARKET, DATE, "_state").distinct()
+    known = lambda series: series.join(states, [MARKET, DATE]).where(F.col(LOADED_AT) <= F.col("_state"))
+    built = build_features(known(hourly), known(daily), specs, (MARKET, DATE, "_state"))
+    return last.join(built, [MARKET, DATE, "_state"]).select(MARKET, DATE, at, *[s.name for s in specs])
+
+
+def features_known_at_prediction(spark: SparkSession, root: str) -> DataFrame:
+    """The feature table as it stood when each prediction was logged, without later revisions."""
+    log = read_table(spark, root, "prediction_log").select(MARKET, F.to_date("prediction_date").alias(DATE), "logged_at")
+    return features_as_known(log, read_table(spark, root, "hourly_series"), read_table(spark, root, "daily_series"), "logged_at")
 
 
 def write_feature_table(features: DataFrame, path: str) -> None:

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import zlib
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from voltframe.functions.hours import present
 from voltframe.functions.stats import mse_expr, r2_expr, regression_aggregates
@@ -225,3 +230,100 @@ FROM v GROUP BY ALL
 
 # The skew of served inputs restated in SQL.
 SERVING_SKEW_SQL = _skew_sql()
+
+
+RESAMPLES = 2000
+MIN_INTERVAL_PAIRS = 10
+#: Pairs that one task resamples at once.
+RESAMPLED_PAIRS = 1024
+SUMS_SCHEMA = f"{MARKET} string, resample int, sse double, total double, squares double"
+
+
+def _generator(*seed) -> np.random.Generator:
+    return np.random.default_rng(zlib.crc32(repr(seed).encode()))
+
+
+def resampled_sums(pairs: DataFrame) -> DataFrame:
+    """Per market and random resample of its pairs, the sums that RMSE and R-squared need.
+
+    ``pairs`` has distinct ``actual`` and ``error`` with a hash, how often they occur (``same``), and
+    the pairs of the market (``n``). A resample draws n pairs with replacement. It first draws how many come
+    from each part of the market's pairs, and each part then draws its own, so no task needs them all.
+    The parts and seeds depend on the hashes only, so a rerun gives the same result.
+    """
+    parts = F.ceil(F.col("n") / RESAMPLED_PAIRS)
+    pairs = pairs.withColumn("part", F.pmod("hash", parts))
+    sizes = pairs.groupBy(MARKET, "part").agg(F.sum("same").alias("size"))
+
+    def share(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("part")
+        size = group["size"].to_numpy(np.float64)
+        drawn = _generator(*key).multinomial(int(size.sum()), size / size.sum(), RESAMPLES)
+        return pd.DataFrame({MARKET: key[0], "part": group["part"], "drawn": list(drawn.T)})
+
+    def draw(key: tuple, group: pd.DataFrame, shares: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("hash")
+        actual, error, same = (group[c].to_numpy(np.float64) for c in ("actual", "error", "same"))
+        times = _generator(*key).multinomial(shares["drawn"].iloc[0], same / same.sum())
+        return pd.DataFrame({MARKET: key[0], "resample": np.arange(RESAMPLES), "sse": times @ error ** 2, "total": times @ actual, "squares": times @ actual ** 2})
+
+    shares = sizes.groupBy(MARKET).applyInPandas(share, f"{MARKET} string, part bigint, drawn array<bigint>")
+    sums = pairs.groupBy(MARKET, "part").cogroup(shares.groupBy(MARKET, "part")).applyInPandas(draw, SUMS_SCHEMA)
+    return sums.groupBy(MARKET, "resample").agg(*[F.sum(c).alias(c) for c in ("sse", "total", "squares")])
+
+
+def report_with_intervals(pairs: DataFrame) -> DataFrame:
+    """RMSE and R-squared per market with the bounds of the middle 95 % over random resamples.
+
+    Markets with fewer than 10 pairs have no bounds.
+    """
+    known = pairs.where(F.col("real_value").isNotNull())
+    metrics = report(known).select(MARKET, "pairs", "rmse", "r2")
+    center = known.groupBy(MARKET).agg(F.avg("real_value").alias("center"), F.count(F.lit(1)).alias("n"))  # the center keeps the squares small
+    equal = known.groupBy(MARKET, "real_value", "predicted_value").agg(F.count(F.lit(1)).alias("same"))
+    sums = resampled_sums(equal.join(center.where(F.col("n") >= MIN_INTERVAL_PAIRS), MARKET).select(
+        MARKET, (F.col("real_value") - F.col("center")).alias("actual"), (F.col("real_value") - F.col("predicted_value")).alias("error"),
+        F.xxhash64("real_value", "predicted_value").alias("hash"), "same", "n"))
+    spread = F.col("squares") - F.col("total") * F.col("total") / F.col("n")
+    drawn = sums.join(center, MARKET).select(
+        MARKET, F.sqrt(F.col("sse") / F.col("n")).alias("rmse"),
+        F.when(spread > 1e-9 * F.col("squares"), 1 - F.col("sse") / spread).otherwise(F.when(F.col("sse") == 0, 1.0).otherwise(0.0)).alias("r2"))
+    bounds = drawn.groupBy(MARKET).agg(*[F.percentile(c, F.lit(q)).alias(f"{c}_{name}") for c in ("rmse", "r2") for name, q in (("low", 0.025), ("high", 0.975))])
+    return metrics.join(bounds, MARKET, "left").select(MARKET, "pairs", "rmse", "rmse_low", "rmse_high", "r2", "r2_low", "r2_high")
+
+
+def error_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """The monitoring report with 95 % intervals, to tell a model that got worse from chance."""
+    return report_with_intervals(actual_vs_predicted(spark, root))
+
+
+@F.pandas_udf(DoubleType())
+def _largest_gap(values: pd.Series, others: pd.Series) -> pd.Series:
+    """The largest difference between the shares of two samples that lie at or below any number."""
+    def gap(a, b):
+        points = np.concatenate([a, b])
+        below = lambda sample: np.searchsorted(np.sort(sample), points, "right") / len(sample)
+        return float(np.abs(below(a) - below(b)).max())
+    return pd.Series([gap(a, b) if b is not None and len(b) else None for a, b in zip(values, others)], dtype="float64")
+
+
+def distribution_shift(features: DataFrame, names: list[str] = FEATURES, months: int = 12) -> DataFrame:
+    """Per market, month and feature: how far the month's values moved from those of the ``months`` before.
+
+    A month has at most 31 values per market and feature, so they are kept as arrays, and each
+    array is handed on to the months that look back on it. NULL and NaN are left out.
+    """
+    long = features.unpivot([MARKET, DATE], names, "feature", "value").where("value is not null and not isnan(value)")
+    keys = [MARKET, "feature", "month"]
+    monthly = long.groupBy(MARKET, "feature", F.trunc(DATE, "month").alias("month")).agg(F.collect_list("value").alias("found"))
+    later = F.explode(F.transform(F.sequence(F.lit(1), F.lit(months)), lambda k: F.add_months("month", k)))
+    earlier = monthly.select(MARKET, "feature", later.alias("month"), "found").groupBy(*keys).agg(F.flatten(F.collect_list("found")).alias("before"))
+    size = lambda name: F.coalesce(F.size(name), F.lit(0)).cast("bigint")
+    return monthly.join(earlier, keys, "left").select(
+        MARKET, "month", "feature", size("found").alias("month_rows"), F.when(F.col("before").isNull(), F.lit(0)).otherwise(size("before")).cast("bigint").alias("earlier_rows"),
+        _largest_gap("found", "before").alias("shift"))
+
+
+def feature_distribution_shift(spark: SparkSession, root: str) -> DataFrame:
+    """How far each model input's distribution moved from the year before, month by month."""
+    return distribution_shift(features_of(spark, root))
