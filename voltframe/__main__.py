@@ -13,6 +13,7 @@ import sys
 
 from voltframe.plans import (
     analytics,
+    backfill_tables,
     cycle,
     entities,
     extract,
@@ -33,7 +34,7 @@ from voltframe.session import build_session
 from voltframe.streaming import series as stream_series
 from voltframe.streaming import serving as stream_serving
 
-MODULES = (features, series_jobs, quality, analytics, extract, refresh, raw_files, entities, requests,
+MODULES = (features, series_jobs, quality, analytics, extract, backfill_tables, refresh, raw_files, entities, requests,
            sampling_jobs, tuning_records, monitoring, training, market_models, cycle, scoring, stream_series, stream_serving)
 
 

@@ -11,7 +11,7 @@ from voltframe.operators.current import current_hourly, latest_rows, latest_valu
 from voltframe.operators.reduce import unpivot_hours
 from voltframe.plans.features import FeatureSpec, build_features
 from voltframe.plans.sqlparts import current_sql, parse_decimal_sql, present_sql, present_sum_sql
-from voltframe.schema import DATE, ENTITY, MARKET, METRIC, SYSTEM_ENTITY, VARIANT, hour_columns
+from voltframe.schema import DATE, ENTITY, HOURS_PER_DAY, MARKET, METRIC, SYSTEM_ENTITY, VARIANT, hour_columns
 from voltframe.sources.tables import read_table
 
 
@@ -328,3 +328,56 @@ GROUP BY ALL
 
 # Plant outages restated in SQL, hour by hour.
 PLANT_AVAILABILITY_OUTAGES_SQL = _outages_sql()
+
+
+# --- offers ----------------------------------------------------------------------------------
+
+def merit_order(hourly: DataFrame) -> DataFrame:
+    """Per market, day and hour: the offer price at which the plants' offers cover demand.
+
+    A plant offers its availability at its price, if it has both. Offers at one price count
+    together, so their order does not matter.
+    """
+    rows = hourly.where(F.col(METRIC).isin("AvailReal", "OfferPx", "DemReal", "SpotPx") & (F.col(VARIANT) == 0))
+    current = latest_values(rows, {"cells": F.array(*map(present, hour_columns()))})
+    no_cells = F.array_repeat(F.lit(None).cast("double"), HOURS_PER_DAY)
+    cells = lambda metric, name: F.coalesce(F.max_by("cells", F.when(F.col(METRIC) == metric, 1)), no_cells).alias(name)
+    entities = current.groupBy(MARKET, DATE, ENTITY).agg(
+        cells("AvailReal", "offered"), cells("OfferPx", "price"), cells("DemReal", "demand"), cells("SpotPx", "spot"))
+    by_hour = lambda df, *names: df.select(MARKET, DATE, F.posexplode(F.arrays_zip(*names)).alias("slot", "x")).select(
+        MARKET, DATE, (F.col("slot") + 1).alias("hour"), *[f"x.{n}" for n in names])
+    system = by_hour(entities.where(F.col(ENTITY) == SYSTEM_ENTITY), "demand", "spot").where("demand is not null")
+    offers = by_hour(entities.where(F.col(ENTITY) != SYSTEM_ENTITY), "offered", "price").where("offered > 0 and price is not null")
+    hour = [MARKET, DATE, "hour"]
+    steps = offers.groupBy(*hour, "price").agg(F.sum("offered").alias("offered"), F.count(F.lit(1)).alias("plants"))
+    up_to = Window.partitionBy(*hour).orderBy("price")
+    stack = steps.select(*hour, "price", F.sum("offered").over(up_to).alias("reached"), F.sum("plants").over(up_to).alias("plants"))
+    enough = F.col("reached") >= F.col("demand")
+    return stack.join(system, hour).groupBy(*hour).agg(
+        F.first("demand").alias("demand_kwh"), F.max("reached").alias("offered_kwh"), F.min(F.when(enough, F.col("price"))).alias("marginal_price"),
+        F.min(F.when(enough, F.col("plants"))).alias("plants_needed"), F.first("spot").alias("spot_price"))
+
+
+def merit_order_price(spark: SparkSession, root: str) -> DataFrame:
+    """The price at which offers cover demand, hour by hour, beside the spot price."""
+    return merit_order(read_table(spark, root, "hourly_series"))
+
+
+MERIT_ORDER_PRICE_SQL = """
+WITH cur AS (SELECT * FROM hourly_series WHERE variant = 0 AND metric_code IN ('AvailReal', 'OfferPx', 'DemReal', 'SpotPx')
+             QUALIFY row_number() OVER (PARTITION BY market_id, metric_code, entity_code, "Date" ORDER BY loaded_at DESC) = 1),
+cells AS (SELECT market_id, "Date", metric_code, entity_code, CAST(right(slot, 2) AS INTEGER) AS hour, v
+          FROM (UNPIVOT cur ON COLUMNS('Values_Hour.*') INTO NAME slot VALUE v) WHERE NOT isnan(v)),
+offers AS (SELECT a.market_id, a."Date", a.hour, p.v AS price, a.v AS offered
+           FROM cells a JOIN cells p USING (market_id, "Date", hour, entity_code)
+           WHERE a.metric_code = 'AvailReal' AND p.metric_code = 'OfferPx' AND a.v > 0 AND entity_code <> 'SYS'),
+stack AS (SELECT o.*, sum(offered) OVER w AS reached, count(*) OVER w AS plants FROM offers o
+          WINDOW w AS (PARTITION BY market_id, "Date", hour ORDER BY price)),
+demand AS (SELECT * FROM cells WHERE metric_code = 'DemReal' AND entity_code = 'SYS'),
+spot AS (SELECT * FROM cells WHERE metric_code = 'SpotPx' AND entity_code = 'SYS')
+SELECT s.market_id, s."Date", s.hour, any_value(d.v) AS demand_kwh, max(s.reached) AS offered_kwh,
+       min(s.price) FILTER (WHERE s.reached >= d.v) AS marginal_price, min(s.plants) FILTER (WHERE s.reached >= d.v) AS plants_needed,
+       any_value(x.v) AS spot_price
+FROM stack s JOIN demand d USING (market_id, "Date", hour) LEFT JOIN spot x USING (market_id, "Date", hour)
+GROUP BY s.market_id, s."Date", s.hour
+"""

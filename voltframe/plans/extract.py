@@ -7,7 +7,7 @@ every call made for a request, retries and repeats included.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltframe.operators import flatten as FL
@@ -470,3 +470,47 @@ REFRESH_HOURLY_MERGE_SQL = _refresh_merge_sql("hourly", FLATTEN_HOURLY_RESPONSES
 
 # The store of daily values after upserting a refresh's responses, restated in SQL.
 REFRESH_DAILY_MERGE_SQL = _refresh_merge_sql("daily", FLATTEN_DAILY_RESPONSES_SQL, "daily_series", ["Value"])
+
+
+# --- gaps ------------------------------------------------------------------------------------
+
+REQUEST_DAYS = 30
+
+
+def missing_requests(catalog: DataFrame, hourly: DataFrame, daily: DataFrame, days: int = REQUEST_DAYS) -> DataFrame:
+    """The requests that fetch the days which each catalog series lacks in each market.
+
+    The period is that of the market over both tables. A day is there if its series has any row. A
+    row before and one after the period stand at the ends, so that each gap lies between two rows
+    and a series without any lacks the whole period.
+    """
+    seen = hourly.select(F.lit("hourly").alias("endpoint"), MARKET, METRIC, VARIANT, DATE).union(
+        daily.select(F.lit("daily"), MARKET, METRIC, VARIANT, DATE)).distinct()
+    period = seen.groupBy(MARKET).agg(F.min(DATE).alias("first"), F.max(DATE).alias("last"))
+    ends = F.explode(F.array(F.date_sub("first", 1), F.date_add("last", 1))).alias(DATE)
+    series = catalog.select(F.col("granularity").alias("endpoint"), METRIC, VARIANT).distinct()
+    expected = period.select(MARKET, "first", "last", F.explode(F.array(F.lit("hourly"), F.lit("daily"))).alias("endpoint")).join(series, "endpoint")
+    key = ["endpoint", MARKET, METRIC, VARIANT]
+    rows = seen.join(series, ["endpoint", METRIC, VARIANT], "left_semi").select(*key, DATE).union(expected.select(*key, ends))
+    following = F.lead(DATE).over(Window.partitionBy(*key).orderBy(DATE))
+    gaps = rows.select(*key, F.date_add(DATE, 1).alias("first_day"), F.date_sub(following, 1).alias("last_day")).where("first_day <= last_day")
+    return cut_chunks(gaps, days=days).select(
+        MARKET, METRIC, VARIANT, "endpoint", F.col("chunk_start").alias("request_start"), F.col("chunk_end").alias("request_end"))
+
+
+def plan_refresh_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Requests for the days that the stored series lack; :func:`voltframe.sources.api.fetch` sends them."""
+    return missing_requests(_catalog(spark, root), read_table(spark, root, "hourly_series"), read_table(spark, root, "daily_series"))
+
+
+PLAN_REFRESH_REQUESTS_SQL = f"""
+WITH seen AS (SELECT DISTINCT 'hourly' AS endpoint, market_id, metric_code, variant, "Date" AS d FROM hourly_series
+              UNION SELECT DISTINCT 'daily', market_id, metric_code, variant, "Date" FROM daily_series),
+days AS (SELECT market_id, CAST(unnest(generate_series(min(d), max(d), INTERVAL 1 DAY)) AS DATE) AS d FROM seen GROUP BY market_id),
+series AS (SELECT DISTINCT granularity AS endpoint, metric_code, variant FROM metric_catalog WHERE granularity IN ('hourly', 'daily')),
+lacking AS (SELECT * FROM (SELECT * FROM days CROSS JOIN series) ANTI JOIN seen USING (endpoint, market_id, metric_code, variant, d)),
+runs AS (SELECT *, d - CAST(row_number() OVER (PARTITION BY endpoint, market_id, metric_code, variant ORDER BY d) AS INTEGER) AS run FROM lacking),
+parts AS (SELECT *, (row_number() OVER (PARTITION BY endpoint, market_id, metric_code, variant, run ORDER BY d) - 1) // {REQUEST_DAYS} AS part FROM runs)
+SELECT market_id, metric_code, variant, endpoint, min(d) AS request_start, max(d) AS request_end
+FROM parts GROUP BY market_id, metric_code, variant, endpoint, run, part
+"""
