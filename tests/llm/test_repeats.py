@@ -80,3 +80,8 @@ def test_odd_documents(spark, odd_documents):
 
 def test_no_documents(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
+
+
+def test_no_tables_stay_in_the_catalog(spark):
+    check(spark, [(i, prose(30)) for i in range(5)] * 2, 8)
+    assert [t.name for t in spark.catalog.listTables() if t.name.startswith("text_blocks")] == []

@@ -105,11 +105,17 @@ def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
 
 
 def bucketed(df: DataFrame, name: str, key: str) -> DataFrame:
-    """Like :func:`stored`, but in buckets by ``key``, so that joins on it do not shuffle these rows."""
+    """Like :func:`stored`, but in buckets by ``key``, so that joins on it do not shuffle these rows.
+
+    Spark knows buckets from its catalog only. The entry goes once the table is resolved; as its
+    files have a path of their own, they stay.
+    """
     spark, table = df.sparkSession, f"{name}_{uuid.uuid4().hex}"
     count = int(spark.conf.get("spark.sql.shuffle.partitions"))
     df.write.bucketBy(count, key).option("path", shared_path(spark, "llm", table)).saveAsTable(table)
-    return spark.table(table)
+    rows = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")
+    return rows
 
 
 def shared_folder(spark: SparkSession, name: str) -> str:

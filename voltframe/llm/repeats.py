@@ -346,7 +346,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         _blocks, "block bigint, ids array<bigint>, sizes array<bigint>, digests array<binary>, data binary"), "text_blocks", "block")
     texts = blocks.select("block", F.posexplode(F.arrays_zip("ids", "digests")).alias("place", "text")).select(
         "block", "place", F.col("text.ids").alias("id"), F.col("text.digests").alias("digest"))
-    first = texts.groupBy("digest").agg(F.min("id").alias("first"))
+    # Stored, so that the join shuffles both sides and can split a text with many copies.
+    first = stored(texts.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last"), "first-copies")
     copies = stored(texts.join(first, "digest").where("first < id").groupBy("block").agg(F.collect_list("place").alias("copies")), "copies")
     blocks = blocks.drop("digests").join(copies, "block", "left")
     # About two million keys a bucket, whatever the size of the table.
@@ -364,7 +365,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     windows = (pieces.join(crowded, "key", "left_semi")
                .select("block", "piece", "doc", "last", "text", F.explode(F.sequence(F.lit(0), F.length("text") - length)).alias("start"))
                .withColumn("text", F.col("text").substr(F.col("start") + 1, F.lit(length))))
-    first = windows.groupBy("text").agg(F.min("doc").alias("first"))
+    first = stored(windows.groupBy("text").agg(F.min("doc").alias("first"), F.max("last").alias("last")).where("first < last").drop("last"), "first-windows")
     single = windows.join(first, "text").where("first < last").select(
         "block", "piece", F.col("start").cast("bigint"), (F.col("start") + 1).cast("bigint").alias("end"), "first")
     repeats = found.union(single).groupBy("block").agg(F.collect_list(F.struct("piece", "start", "end", "first")).alias("repeats"))
