@@ -107,3 +107,12 @@ def test_exported_load_times_keep_microseconds(spark, tmp_path):
     export_jsonl(row, str(tmp_path / "out"))
     text = spark.read.text(str(tmp_path / "out")).first().value
     assert '"loaded_at":"2024-01-05T10:00:00.123456Z"' in text
+
+
+def test_jobs_read_tables_and_views_of_the_catalog(spark):
+    from voltframe.plans.monitoring import best_run
+
+    spark.sql("CREATE DATABASE IF NOT EXISTS market")
+    runs = spark.createDataFrame([("a", "e", "M", "FINISHED", 2.0), ("b", "e", "M", "FINISHED", 1.0)], "run_id string, experiment string, market_id string, status string, mse double")
+    runs.selectExpr("*", "current_timestamp() AS started_at", "'gbt' AS run_name", "sqrt(mse) AS rmse", "0.5D AS r2", "'' AS model_path").write.mode("overwrite").saveAsTable("market.training_runs")
+    assert [r.run_id for r in best_run(spark, "catalog:market").collect()] == ["b"]

@@ -1,7 +1,6 @@
 """Column expressions built only from Spark's JVM-side functions."""
 
 from voltframe.functions.hours import (
-    hour_cell,
     present,
     present_count,
     present_sum,
@@ -13,7 +12,6 @@ from voltframe.functions.stats import regression_aggregates
 
 __all__ = [
     "DECIMAL_PATTERN",
-    "hour_cell",
     "is_decimal_text",
     "parse_decimal",
     "present",

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from voltframe.schema import HOUR_PREFIX, HOURS_PER_DAY, hour_columns
+from voltframe.schema import HOUR_PREFIX, hour_columns
 
 
 def slot_columns(df_columns: list[str], prefix: str = HOUR_PREFIX) -> list[str]:
@@ -26,11 +26,6 @@ def present(col: str | Column) -> Column:
     return F.when(~F.isnan(c), c)
 
 
-def hour_cell(col: str | Column) -> Column:
-    """Alias of :func:`present`, for readability where one slot is meant."""
-    return present(col)
-
-
 def present_sum(cols: list[str] | None = None) -> Column:
     """Sum of the present slots of a row; 0 when none is present."""
     cols = cols or hour_columns()
@@ -49,8 +44,3 @@ def present_count(cols: list[str] | None = None) -> Column:
     for t in terms[1:]:
         total = total + t
     return total
-
-
-def fixed_day_mean(cols: list[str] | None = None, slots: int = HOURS_PER_DAY) -> Column:
-    """Present-slot sum divided by the full slot count, however many are present."""
-    return present_sum(cols) / F.lit(float(slots))

@@ -33,9 +33,3 @@ def parse_decimal(c: str | Column) -> Column:
     """The trimmed text as a double, NULL when blank, NULL or not a decimal literal."""
     t = trimmed(c)
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
-
-
-def parse_iso_date(c: str | Column) -> Column:
-    """The trimmed text as a DATE when it is a real yyyy-MM-dd day, else NULL."""
-    t = trimmed(c)
-    return F.when(t.rlike(ISO_DATE_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))

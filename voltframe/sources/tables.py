@@ -1,6 +1,6 @@
 """Reading the stored tables of a data folder.
 
-Each table is one Parquet dataset ``<root>/<name>.parquet``. Reads are lazy:
+Each table is one Parquet dataset ``<root>/<name>.parquet``, or a table or view of Spark's catalog. Reads are lazy:
 filters and column selections applied later reach the Parquet scan.
 """
 
@@ -27,18 +27,7 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The table ``name`` stored under ``root``."""
+    """The table ``name`` stored under ``root``, or that of a catalog database if ``root`` is ``catalog:<database>``."""
+    if root.startswith("catalog:"):
+        return spark.table(f"{root.removeprefix('catalog:')}.{name}")
     return spark.read.parquet(table_path(root, name))
-
-
-class Tables:
-    """Lazy accessors for the tables of one data folder."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in TABLE_NAMES:
-            return read_table(self.spark, self.root, name)
-        raise AttributeError(name)
