@@ -4,6 +4,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tokenizers
 
@@ -62,10 +63,34 @@ def test_words_are_split_like_the_tokenizer_does():
     texts = ["".join(rng.choices("ab  \n\n\t\r\xa0 \x1c's'll.é梦0", k=rng.randint(0, 30))) for _ in range(5000)] + ["<|endoftext|> a<|endoftext|>"]
     for at in range(0, len(texts), 100):
         part = texts[at:at + 100]
-        for text, ids in zip(part, own.encode(part)):
+        for text, ids in zip(part, own.encode(pa.array(part)), strict=True):
             assert ids.tolist() == own.library.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_a_repeated_word_is_looked_up_once():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], packed.TOKENIZER_FILE), encoding="utf-8") as file:
+        own = packed.WordTokenizer(file.read())
+    asked = []
+
+    class Words(dict):
+        def __getitem__(self, word):
+            asked.append(word)
+            return super().__getitem__(word)
+
+    own.words = Words()
+    texts = pa.array(["", "a b\n", None, "\n", "a b" + " b" * 1000, " b\tb", ""]).slice(1)
+    got = own.encode(texts)
+    assert [ids.tolist() for ids in got] == [own.library.encode(t or "", add_special_tokens=False).ids for t in texts.to_pylist()]
+    assert sorted(asked) == ["\n", " b", " b\tb", "a"]
+
+
+def test_texts_are_encoded_in_parts_of_bounded_size(monkeypatch):
+    monkeypatch.setattr(packed, "TEXT_BYTES", 10)
+    texts = ["abcd", None, "é" * 4, "x" * 50, "", "abc", "abcdefgh"]
+    parts = [p["text"].to_pylist() for p in packed.text_slices(pa.record_batch({"text": texts}))]
+    assert sum(parts, []) == texts and all(sum(len((t or "").encode()) for t in p[1:]) < 10 for p in parts)
+
+
 def test_packed_query(spark, odd_documents):
     root = odd_documents()
     rows = sorted(packed.packed_token_ids(spark, root).collect(), key=lambda r: r.start)

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import json
 import os
-import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -23,6 +22,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -40,13 +40,17 @@ KEPT_WORDS = 1_600_000
 #: Ids that a reader unpacks at once.
 READ_IDS = 1 << 22
 
-#: Places where the tokenizer always splits a text whose only white space is spaces and line ends.
-WORDS = re.compile(r" ?[^ \n]+|\n(?=[^ \n])|[ \n]+[^ \n]*")
-OTHER_SPACE = re.compile(r"[^\S \n]")
+#: Bytes of text that a task encodes at once, if no single text is longer.
+TEXT_BYTES = 1 << 21
+
+#: White space other than spaces and line ends.
+OTHER_SPACE = r"[\t\x0B-\r\x1C-\x1F\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
     """``ids``, a multiple of eight of them, in ``bits`` bits each, lowest bit first."""
+    if bits in (8, 16, 32):
+        return ids.astype(f"<u{bits // 8}").tobytes()
     groups = ids.reshape(-1, 8).astype(np.uint64)
     out = np.zeros((len(groups), bits + 8), np.uint8)
     for k in range(8):
@@ -58,6 +62,8 @@ def pack(ids: np.ndarray, bits: int) -> bytes:
 
 def unpack(data: bytes, bits: int) -> np.ndarray:
     """The ids of whole groups of eight, as unsigned 32-bit integers."""
+    if bits in (8, 16, 32):
+        return np.frombuffer(data, f"<u{bits // 8}").astype("<u4")
     groups = np.frombuffer(data, np.uint8).reshape(-1, bits)
     out = np.empty((len(groups), 8), "<u4")
     for k in range(8):
@@ -135,6 +141,42 @@ class IdReader:
             doc = last
 
 
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, and the place of each text's first word, with the number of words at the end.
+
+    Words are cut where the tokenizer always splits a text whose only white space is spaces and line
+    ends: before white space, and after a line end that stands alone. A text with other white space is one word.
+    """
+    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    ends = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, 8 * texts.offset)
+    size = int(ends[-1] - ends[0])
+    if not size:
+        return pa.array([], pa.large_string()), np.zeros(len(texts) + 1, np.int64)
+    data = texts.buffers()[2].slice(int(ends[0]), size)
+    ends = ends - ends[0]
+    chars = np.frombuffer(data, np.uint8)
+    starts = np.zeros(size + 1, bool)
+    starts[ends] = True
+    white = (chars == 32) | (chars == 10)
+    run = white.copy()
+    run[1:] &= ~white[:-1] | starts[1:-1]
+    cut = starts[:-1] | run
+    cut[1:] |= run[:-1] & (chars[:-1] == 10) & ~white[1:]
+    for k in np.flatnonzero(pc.match_substring_regex(texts, OTHER_SPACE).to_numpy(zero_copy_only=False)).tolist():
+        cut[ends[k] + 1:ends[k + 1]] = False
+    places = np.append(np.flatnonzero(cut), size)
+    words = pa.Array.from_buffers(pa.large_string(), len(places) - 1, [None, pa.py_buffer(places), data])
+    return words, np.searchsorted(places, ends)
+
+
+def text_slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """``batch`` in parts with about ``TEXT_BYTES`` bytes of text each."""
+    part = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False).astype(np.int64)) // TEXT_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+    for a, b in zip(cuts, cuts[1:]):
+        yield batch.slice(a, b - a)
+
+
 class WordTokenizer:
     """Encodes texts with the tokenizers library, each distinct word once."""
 
@@ -165,18 +207,25 @@ class WordTokenizer:
                 self.words[w] = data[start:end]
                 start = end
 
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        split = [[t] if OTHER_SPACE.search(t) else WORDS.findall(t) for t in (t or "" for t in texts)]
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text; a null has none. A word that several texts hold is looked up once."""
+        words, first = split_words(texts)
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
         if len(self.words) >= KEPT_WORDS:
             self.words.clear()
-        words = self.words
-        new = list({w for ws in split for w in ws if w not in words})
+        known = self.words
+        new = [w for w in distinct if w not in known]
         self._add(new)
-        found = [np.frombuffer(b"".join([words[w] for w in ws]), "<u4") for ws in split]
+        found = pa.array([known[w] for w in distinct], pa.large_binary()).take(coded.indices)
         for w in new:
             if len(w) > 64:
-                del words[w]
-        return found
+                del known[w]
+        if not len(found):
+            return [np.zeros(0, "<u4")] * len(texts)
+        ends = np.frombuffer(found.buffers()[1], np.int64, len(found) + 1, 8 * found.offset) // 4
+        ids = np.frombuffer(found.buffers()[2], "<u4", ends[-1])
+        return [ids[a:b] for a, b in zip(ends[first[:-1]].tolist(), ends[first[1:]].tolist())]
 
 
 @lru_cache(maxsize=1)
@@ -200,10 +249,11 @@ def write_ids(docs: DataFrame, definition: str, folder: str) -> DataFrame:
         own, part, writer = tokenizer(shared.value), TaskContext.get().partitionId(), None
         path = f"{folder}/part-{part:06d}-{uuid.uuid4().hex}.ids"
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                rows = batch.slice(at, 256)
+            for rows in text_slices(batch):
+                if not rows.num_rows:
+                    continue
                 writer = writer or IdWriter(path, int(top).bit_length())
-                for doc_id, ids in zip(rows["doc_id"].to_pylist(), own.encode(rows["text"].to_pylist())):
+                for doc_id, ids in zip(rows["doc_id"].to_pylist(), own.encode(rows["text"])):
                     writer.add(doc_id, np.append(ids, np.uint32(END_ID)))
         if writer:
             writer.close()
